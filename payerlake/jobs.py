@@ -2,17 +2,369 @@
 
 ``source_dir`` holds ``raw_patients``, ``raw_coverage``, ``raw_claims``,
 ``raw_prior_auth``, ``run_log`` and ``role_lob_mapping`` as Parquet. Every
-job returns a DataFrame; jobs that maintain tables also write them under the
-session's checkpoint folder.
+job returns a lazy DataFrame; parameters have keyword defaults.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payerlake.plans import governance, history, incremental, marts, operations, quality, reports
 from payerlake.plans.context import FeedRun
+from payerlake.plans.feeds import CLAIMS
+from payerlake.sources.landed import FEEDS
+from payerlake.sources.loader import load_feeds
+
+
+def _run(spark: SparkSession, source_dir: str) -> FeedRun:
+    return FeedRun(spark, source_dir)
+
+
+# Loading and staging ---------------------------------------------------------
+
+
+def load_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RAW rows of all four feeds after the load rules."""
+    run = _run(spark, source_dir)
+    return load_feeds(run.landing, FEEDS)
+
+
+def stage_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).staged("claims")
+
+
+def stage_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).staged("patients")
+
+
+def stage_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).staged("coverage")
+
+
+def stage_prior_auth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).staged("prior_auth")
+
+
+def rebuild_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims staging rebuilt without upsert (one row per valid document)."""
+    return _run(spark, source_dir).rebuilt("claims")
+
+
+def dead_letter_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).all_rejects().drop("loaded_at")
+
+
+def reject_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.reject_count_report(_run(spark, source_dir))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.quarantine_summary(_run(spark, source_dir))
+
+
+def reject_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.reject_rate_by_file(_run(spark, source_dir))
+
+
+def claim_diagnosis_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.claim_diagnosis_rows(_run(spark, source_dir).raw("claims"))
+
+
+def distinct_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.distinct_source_files(_run(spark, source_dir))
+
+
+def failed_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.failed_load_report(_run(spark, source_dir).landing)
+
+
+def row_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.row_count_report(_run(spark, source_dir))
+
+
+def load_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.load_totals(_run(spark, source_dir))
+
+
+def audit_log_entries(
+    spark: SparkSession, source_dir: str, run_by: str = "DATA_ENGINEER", warehouse: str = "TRANSFORM_WH"
+) -> DataFrame:
+    run = _run(spark, source_dir)
+    return operations.audit_log_entries(run, run.landing.run_log(), run_by, warehouse)
+
+
+def source_freshness(spark: SparkSession, source_dir: str, now: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
+    return operations.source_freshness(_run(spark, source_dir), now)
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.schema_drift_report(_run(spark, source_dir))
+
+
+# History ---------------------------------------------------------------------
+
+
+def snapshot_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).member_history
+
+
+def members_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    return history.members_as_of(_run(spark, source_dir).member_history, at)
+
+
+def lob_membership_monthly(
+    spark: SparkSession, source_dir: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2026, 4, 1)
+) -> DataFrame:
+    return history.lob_membership_monthly(_run(spark, source_dir).member_history, first, last)
+
+
+def plan_switches_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.plan_switches_by_month(_run(spark, source_dir).member_history)
+
+
+def claim_member_asof_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    claims = run.staged("claims").select("claim_id", "member_id", "service_date")
+    return history.attach_member_as_of(claims, run.member_history)
+
+
+# Marts -----------------------------------------------------------------------
+
+
+def build_dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).providers
+
+
+def build_fct_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run(spark, source_dir).fact
 
 
 def build_pa_metrics_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prior-authorization metrics per line of business."""
-    return FeedRun(spark, source_dir).pa_mart
+    return _run(spark, source_dir).pa_mart
+
+
+def _winning_claim_docs(run: FeedRun) -> DataFrame:
+    """claim_id and the text of the document staging took each claim from."""
+    valid = run.valid("claims")
+    best = valid.groupBy("claim_id").agg(F.max(F.struct("loaded_at", "source_file", "raw_data")).alias("_w"))
+    return best.select("claim_id", F.col("_w.raw_data").alias("raw_data"))
+
+
+def build_claim_diagnosis_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.claim_diagnosis_fact(_winning_claim_docs(_run(spark, source_dir)))
+
+
+def build_dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.dim_diagnosis(marts.claim_diagnosis_rows(_run(spark, source_dir).raw("claims")))
+
+
+def refresh_fct_claims_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact as high-water refreshes after each claims load leave it."""
+    run = _run(spark, source_dir)
+    taken = incremental.high_water_taken(run.valid("claims"))
+    return marts.fct_claims(taken, run.member_history, run.providers)
+
+
+def refresh_fct_claims_changed_keys(
+    spark: SparkSession, source_dir: str, split_at: dt.datetime = dt.datetime(2025, 1, 1)
+) -> DataFrame:
+    """The fact built from loads up to ``split_at``, then refreshed by changed keys."""
+    run = _run(spark, source_dir)
+    until = F.lit(split_at).cast("timestamp_ntz")
+    valid_before = run.valid("claims").filter(F.col("loaded_at") <= until)
+    patients_before = run.valid("patients").filter(F.col("loaded_at") <= until)
+    providers_before = marts.dim_provider(run.raw("claims").filter(F.col("loaded_at") <= until))
+    stage_before = incremental.stage_as_of(valid_before, None)
+    history_before = history.snapshot_members(patients_before)
+    fact_before = marts.fct_claims(stage_before, history_before, providers_before)
+    return incremental.refresh_changed_keys(
+        fact_before, stage_before, run.staged("claims"), history_before, run.member_history, providers_before,
+        run.providers,
+    )
+
+
+def high_water_missed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    taken = incremental.high_water_taken(run.valid("claims"))
+    fact = marts.fct_claims(taken, run.member_history, run.providers)
+    return incremental.missed_by_high_water(run.staged("claims"), fact)
+
+
+def cdc_propagate(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Claims inserted, updated or deleted in staging after ``cutoff``."""
+    run = _run(spark, source_dir)
+    changes = incremental.cdc_changes(run.valid("claims"), cutoff)
+    return changes.select("claim_id", "change_type", "status", "service_date", "billed_amount", "paid_amount")
+
+
+# Quality ---------------------------------------------------------------------
+
+
+def _staged(run: FeedRun) -> dict[str, DataFrame]:
+    return {f: run.staged(f) for f in FEEDS}
+
+
+def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.run_quality_tests(_staged(_run(spark, source_dir)))
+
+
+def dq_not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.not_null_violations(_staged(_run(spark, source_dir)))
+
+
+def dq_unique_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    return quality.unique_violations({f: run.rebuilt(f) for f in FEEDS})
+
+
+def dq_accepted_values_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.accepted_values_violations(_staged(_run(spark, source_dir)))
+
+
+def dq_overpayment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.overpayments(_run(spark, source_dir).staged("claims"))
+
+
+def provider_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.provider_name_conflicts(_run(spark, source_dir).providers)
+
+
+def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    return reports.orphan_claims(run.staged("claims"), run.staged("patients"))
+
+
+def coverage_gap_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    return reports.coverage_gap_claims(run.staged("claims"), run.staged("coverage"))
+
+
+def duplicate_claim_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_claim_suspects(_run(spark, source_dir).staged("claims"))
+
+
+# Governance ------------------------------------------------------------------
+
+
+def governed_member_view(spark: SparkSession, source_dir: str, role: str = "MEDICARE_ANALYST") -> DataFrame:
+    """Member history as ``role`` sees it, also registered as a temporary view."""
+    run = _run(spark, source_dir)
+    view = governance.governed_member_view(run.member_history, run.landing.role_map(), role)
+    governance.register_view(view, "dim_member", role)
+    return view
+
+
+def governed_pa_metrics(spark: SparkSession, source_dir: str, role: str = "CLAIMS_ANALYST") -> DataFrame:
+    run = _run(spark, source_dir)
+    return governance.governed_pa_metrics(run.pa_mart, run.landing.role_map(), role)
+
+
+def governed_fct_claims(spark: SparkSession, source_dir: str, role: str = "COMMERCIAL_ANALYST") -> DataFrame:
+    run = _run(spark, source_dir)
+    return governance.governed_fct_claims(run.fact, run.landing.role_map(), role)
+
+
+# Reports ---------------------------------------------------------------------
+
+
+def recent_runs(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return operations.recent_runs(_run(spark, source_dir).landing.run_log(), k)
+
+
+def run_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.run_health(recent_runs(spark, source_dir))
+
+
+def pa_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pa_report(_run(spark, source_dir).pa_mart)
+
+
+def pa_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pa_kpis(_run(spark, source_dir).pa_mart)
+
+
+def claims_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claims_by_plan(_run(spark, source_dir).fact)
+
+
+def claims_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claims_kpis(reports.claims_by_plan(_run(spark, source_dir).fact))
+
+
+def preview_table(
+    spark: SparkSession,
+    source_dir: str,
+    n: int = 10,
+    columns: tuple[str, ...] = ("claim_id", "member_id", "service_date", "paid_amount"),
+) -> DataFrame:
+    """Spot check: the first ``n`` staged claims, chosen columns, no set order."""
+    return _run(spark, source_dir).staged("claims").select(*columns).limit(n)
+
+
+def claims_monthly_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claims_monthly_by_lob(_run(spark, source_dir).fact)
+
+
+def claims_rollup_lob_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claims_rollup_lob_type(_run(spark, source_dir).fact)
+
+
+def top_providers_by_paid(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    return reports.top_providers_by_paid(_run(spark, source_dir).fact, k)
+
+
+def member_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.member_utilization(_run(spark, source_dir).fact)
+
+
+def high_cost_members(
+    spark: SparkSession, source_dir: str, year: int = 2025, threshold: Decimal = Decimal("50000.00")
+) -> DataFrame:
+    return reports.high_cost_members(_run(spark, source_dir).fact, year, threshold)
+
+
+def specialty_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.specialty_payment_summary(_run(spark, source_dir).fact)
+
+
+def diagnosis_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    return reports.diagnosis_prevalence(marts.claim_diagnosis_fact(_winning_claim_docs(run)), run.fact)
+
+
+def pa_denials_by_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pa_denials_by_procedure(_run(spark, source_dir).staged("prior_auth"))
+
+
+def pa_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pa_monthly_trend(_run(spark, source_dir).staged("prior_auth"))
+
+
+def pa_pending_aging(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    return reports.pa_pending_aging(_run(spark, source_dir).staged("prior_auth"), as_of)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_arrival_report(_run(spark, source_dir).valid("claims"))
+
+
+def claim_adjustment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claim_adjustment_history(_run(spark, source_dir).valid("claims"), list(CLAIMS.columns))
+
+
+def approx_distinct_members_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_distinct_members_by_provider(_run(spark, source_dir).fact)
+
+
+def approx_decision_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _run(spark, source_dir)
+    return reports.approx_decision_days_quantiles(marts.pa_with_lob(run.staged("prior_auth"), run.staged("patients")))
+
+
+def approx_payment_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_payment_rate_quantiles(_run(spark, source_dir).fact)

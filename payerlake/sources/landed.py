@@ -43,9 +43,23 @@ ROLE_MAP_SCHEMA = T.StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table read as fewer splits than the cluster has cores one split per core.
+
+    Parsing documents is the CPU-heavy step, and a small landed table may
+    arrive as a single file that Spark reads as one split. Large inputs
+    already have many splits and pass through untouched, so no shuffle is
+    added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed-lines table with its declared schema."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LANDED_SCHEMA).parquet(path))
 
 
 @dataclass(frozen=True)
