@@ -182,7 +182,7 @@ pat_versions AS (
      OR _p4 IS DISTINCT FROM pcp_npi OR _p5 IS DISTINCT FROM line_of_business),
 member_history AS (
   SELECT member_id, dob, gender, state, zip_code, plan_type, enrollment_date, pcp_npi, line_of_business,
-         loaded_at AS updated_at, loaded_at AS valid_from,
+         md5(member_id || '|' || strftime(loaded_at, '%Y-%m-%d %H:%M:%S')) AS scd_id, loaded_at AS updated_at, loaded_at AS valid_from,
          lead(loaded_at) OVER (PARTITION BY member_id ORDER BY loaded_at) AS valid_to
   FROM pat_versions)"""
 
@@ -494,7 +494,7 @@ WHERE line_of_business IN (SELECT line_of_business FROM role_lob_mapping
 
 GOVERNED_MEMBER_VIEW = f"""WITH {_HISTORY}
 SELECT member_id, NULL::DATE AS dob, gender, state, left(zip_code, 3) || '**' AS zip_code, plan_type, enrollment_date,
-       pcp_npi, line_of_business, updated_at, valid_from, valid_to
+       pcp_npi, line_of_business, scd_id, updated_at, valid_from, valid_to
 FROM member_history
 WHERE line_of_business IN (SELECT line_of_business FROM role_lob_mapping
   WHERE role_name = 'MEDICARE_ANALYST' AND line_of_business IS NOT NULL)"""
@@ -582,6 +582,8 @@ REFERENCE_SQL = {
     "row_count_report": ROW_COUNT_REPORT,
     "reject_count_report": REJECT_COUNT_REPORT,
     "load_totals": LOAD_TOTALS,
+    "snapshot_members": SNAPSHOT_MEMBERS,
+    "governed_member_view": GOVERNED_MEMBER_VIEW,
     "run_quality_tests": RUN_QUALITY_TESTS,
     "governed_fct_claims": GOVERNED_FCT_CLAIMS,
     "claim_member_asof_join": CLAIM_MEMBER_ASOF_JOIN,
@@ -595,7 +597,5 @@ REFERENCE_SQL = {
 WITH_RUN_TIME = {
     "build_pa_metrics_mart": (f"WITH {_PA_MART} SELECT * FROM pa_mart", ["mart_refreshed_at"]),
     "dead_letter_rows": (DEAD_LETTER_ROWS, ["rejected_at"]),
-    "governed_member_view": (GOVERNED_MEMBER_VIEW, ["scd_id"]),
-    "snapshot_members": (SNAPSHOT_MEMBERS, ["scd_id"]),
     "governed_pa_metrics": (GOVERNED_PA_METRICS, ["mart_refreshed_at"]),
 }

@@ -1,0 +1,183 @@
+"""Loading and staging a group of landed loads into the warehouse tables.
+
+Used for each micro-batch of the streaming jobs and for resumable loads. A
+batch holds whole loads. Every write is safe to repeat:
+
+* RAW rows, rejects and the file manifest are written per load with dynamic
+  partition overwrite, so a replayed load replaces its own rows;
+* staging is merged by document order, so merging a load again changes
+  nothing;
+* log rows are guarded by a progress table, so a load is logged SUCCESS
+  once; an attempt that stopped part-way is logged FAILED when the load is
+  taken up again.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payerlake.plans import staging
+from payerlake.plans.feeds import PA_DECISION_COLUMNS, PRIOR_AUTH, SPECS, FeedSpec
+from payerlake.plans.store import TableStore
+from payerlake.sources.loader import file_fingerprints, taken_files
+
+RUN_LOG = "ops/run_log"
+
+
+def tables(feed: str) -> dict[str, str]:
+    return {
+        "raw": f"raw/{feed}",
+        "rejects": f"rejects/{feed}",
+        "manifest": f"manifest/{feed}",
+        "staging": f"staging/{feed}",
+        "progress": f"ops/progress/{feed}",
+    }
+
+
+def merge_staged(current: DataFrame | None, batch: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Merge a batch's per-key winners (with ``_doc_loaded_at``) into staging.
+
+    The later document wins, compared by (load time, file) of the winning
+    documents; the first load time is kept. For prior authorizations the
+    request fields stay those of the earliest load.
+    """
+    rows = batch if current is None else current.unionByName(batch)
+    later = F.struct("_doc_loaded_at", "source_file")
+    if spec.feed == PRIOR_AUTH.feed:
+        decision = [*PA_DECISION_COLUMNS, "source_file", "_doc_loaded_at"]
+        request = [c for c in spec.columns if c not in PA_DECISION_COLUMNS and c != spec.key]
+        grouped = rows.groupBy(spec.key).agg(
+            F.max_by(F.struct(*decision), later).alias("_d"),
+            F.min_by(F.struct(*request), F.col("loaded_at")).alias("_r"),
+            F.min("loaded_at").alias("loaded_at"),
+        )
+        pick = {c: f"_d.{c}" for c in decision} | {c: f"_r.{c}" for c in request}
+    else:
+        values = [c for c in spec.columns if c != spec.key] + ["source_file", "_doc_loaded_at"]
+        grouped = rows.groupBy(spec.key).agg(F.max_by(F.struct(*values), later).alias("_d"), F.min("loaded_at").alias("loaded_at"))
+        pick = {c: f"_d.{c}" for c in values}
+    cols = [F.col(spec.key)] + [F.col(pick[c]).alias(c) for c in spec.columns if c != spec.key]
+    return grouped.select(*cols, F.col(pick["source_file"]).alias("source_file"), "loaded_at", F.col(pick["_doc_loaded_at"]).alias("_doc_loaded_at"))
+
+
+def _log_rows(store: TableStore, spark, entries: list[tuple], run_by: str, warehouse: str, base_log: DataFrame | None) -> None:
+    """Append log rows (step, source, loaded, rejected, status, message, run_ts)."""
+    if not entries:
+        return
+    logs = [df for df in (base_log, store.read(RUN_LOG)) if df is not None]
+    last = 0
+    for df in logs:
+        last = max(last, df.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0])
+    rows = [
+        (last + i + 1, ts, step, source, loaded, rejected, status, message, run_by, warehouse)
+        for i, (step, source, loaded, rejected, status, message, ts) in enumerate(entries)
+    ]
+    schema = (
+        "log_id bigint, run_ts timestamp_ntz, step_name string, source string, rows_loaded bigint, "
+        "rows_rejected bigint, status string, message string, run_by string, warehouse string"
+    )
+    store.append(RUN_LOG, spark.createDataFrame(rows, schema))
+
+
+def ingest_batch(
+    store: TableStore,
+    landed: DataFrame,
+    feed: str,
+    run_by: str = "SVC_LOADER",
+    warehouse: str = "LOAD_WH",
+    base_log: DataFrame | None = None,
+    stop_after: str | None = None,
+    on_staged=None,
+) -> DataFrame:
+    """Load, quarantine and stage the loads in ``landed`` (whole loads only).
+
+    Returns the per-key winners of the batch that were merged into staging.
+    ``on_staged(valid_docs, staging_before, replay)`` runs after staging is
+    written, with the batch's valid documents, the staging table as it was
+    before the batch, and whether a load of the batch was taken up before. ``stop_after`` names a write after which to stop by raising, which the
+    restart tests use to interrupt a run at a chosen point.
+    """
+    spark = landed.sparkSession
+    spec = SPECS[feed]
+    names = tables(feed)
+    landed = landed.persist()
+    files = file_fingerprints(landed).persist()
+    loads = files.groupBy("landed_at").agg(F.sum("bad_lines").alias("bad"), F.sum("lines").alias("lines")).collect()
+    first_load = min(r.landed_at for r in loads) if loads else None
+    progress = store.read(names["progress"])
+    done = set()
+    started = set()
+    failed_logged = set()
+    if progress is not None:
+        for r in progress.filter(F.col("loaded_at").isin([r.landed_at for r in loads])).collect():
+            {"SUCCESS": done, "STARTED": started, "FAILED": failed_logged}[r.status].add(r.loaded_at)
+    now = dt.datetime.now()
+    entries = []
+    for r in sorted(loads, key=lambda r: r.landed_at):
+        if r.landed_at in started and r.landed_at not in done and r.landed_at not in failed_logged:
+            entries.append(("load_" + feed, feed, None, None, "FAILED", "stopped before completion; resumed", now))
+    marks = [(r.landed_at, "STARTED") for r in loads if r.landed_at not in done]
+    marks += [(r.landed_at, "FAILED") for r in loads if r.landed_at in started and r.landed_at not in done and r.landed_at not in failed_logged]
+    if marks:
+        store.append(names["progress"], spark.createDataFrame(marks, "loaded_at timestamp_ntz, status string"))
+    _log_rows(store, spark, entries, run_by, warehouse, base_log)
+
+    manifest = store.read(names["manifest"])
+    if manifest is not None and first_load is not None:
+        manifest = manifest.filter(F.col("landed_at") < F.lit(first_load))
+    keep = taken_files(files, manifest)
+    raw = landed.join(keep.select("source_file", "landed_at"), ["source_file", "landed_at"], "left_semi").select(
+        "raw_data", "source_file", F.col("landed_at").alias("loaded_at")
+    )
+    store.write_loads(names["raw"], raw)
+    if stop_after == "raw":
+        raise RuntimeError("stopped after writing raw")
+    shredded = staging.shred_feed(raw, spec).persist()
+    rejects = staging.rejected_documents(shredded, feed, F.lit(now))
+    store.write_loads(names["rejects"], rejects)
+    if stop_after == "rejects":
+        raise RuntimeError("stopped after writing rejects")
+    valid = staging.valid_documents(shredded)
+    winners = staging.stage_documents(valid, spec, with_order=True)
+    before = store.read_current(names["staging"])
+    merged = merge_staged(before, winners, spec)
+    store.write_generation(names["staging"], merged)
+    if on_staged is not None:
+        replay = any(r.landed_at in started or r.landed_at in done for r in loads)
+        on_staged(valid, before, replay)
+    if stop_after == "staging":
+        raise RuntimeError("stopped after writing staging")
+    store.write_loads(names["manifest"], keep, time_col="landed_at")
+    counts = {
+        r.loaded_at: r
+        for r in shredded.groupBy("loaded_at").agg(
+            F.count_if(F.col("rejection_reason").isNull()).alias("ok"),
+            F.count_if(F.col("rejection_reason").isNotNull()).alias("bad"),
+        ).collect()
+    }
+    entries = []
+    finished = []
+    for r in sorted(loads, key=lambda r: r.landed_at):
+        if r.landed_at in done:
+            continue
+        if r.bad:
+            entries.append(("load_" + feed, feed, 0, int(r.lines), "FAILED", f"load refused: {r.bad} unparsable lines", r.landed_at))
+        else:
+            c = counts.get(r.landed_at)
+            entries.append(("load_" + feed, feed, int(c.ok) if c else 0, int(c.bad) if c else 0, "SUCCESS", None, r.landed_at))
+        finished.append((r.landed_at, "SUCCESS"))
+    _log_rows(store, spark, entries, run_by, warehouse, base_log)
+    if finished:
+        store.append(names["progress"], spark.createDataFrame(finished, "loaded_at timestamp_ntz, status string"))
+    shredded.unpersist()
+    files.unpersist()
+    landed.unpersist()
+    return winners
+
+
+def current_staging(store: TableStore, feed: str) -> DataFrame | None:
+    df = store.read_current(tables(feed)["staging"])
+    return None if df is None else df.drop("_doc_loaded_at")
