@@ -98,9 +98,12 @@ def missed_by_high_water(stage_claims: DataFrame, fact: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
-def staging_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Inserted, updated and deleted claims between two staging states."""
-    return diff_by_key(before, after, "claim_id", [c for c in BUSINESS_COLUMNS if c != "claim_id"])
+def staging_changes(before: DataFrame, after: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Inserted, updated and deleted claims between two staging states.
+
+    Business columns are compared, plus any ``extra`` staging columns.
+    """
+    return diff_by_key(before, after, "claim_id", [c for c in BUSINESS_COLUMNS if c != "claim_id"] + list(extra))
 
 
 def refresh_changed_keys(
@@ -114,11 +117,12 @@ def refresh_changed_keys(
 ) -> DataFrame:
     """Replace the fact rows of every claim whose fact row can have changed.
 
-    A claim is affected when its staged values changed, or its member's open
-    version or its provider's attributes changed. Only affected claims are
-    rebuilt; the rest of the fact is kept by an anti-join.
+    A claim is affected when its staged values changed (its source file
+    included: a document re-sent unchanged still becomes the claim's latest),
+    or its member's open version or its provider's attributes changed. Only
+    affected claims are rebuilt; the rest of the fact is kept by an anti-join.
     """
-    changed = staging_changes(stage_before, stage_after)
+    changed = staging_changes(stage_before, stage_after, extra=("source_file",))
     member_cols = ["member_id", "plan_type", "line_of_business", "state"]
     members = diff_by_key(
         history.open_versions(history_before).select(*member_cols),

@@ -268,10 +268,16 @@ def claim_adjustment_history(valid_claims: DataFrame, business_cols: list[str])
     return per_claim.filter(F.col("changes") >= 1)
 
 
-def approx_distinct_members_by_provider(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct members per provider."""
+def approx_distinct_members_by_provider(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct members per provider.
+
+    DataSketches HLL sketches merge map-side, so a provider with a huge
+    number of claims is reduced to one small sketch per partition before the
+    shuffle. Small providers stay in the sketch's exact list mode, and with
+    2^14 buckets the relative error of large ones is about 0.8%.
+    """
     return fact.filter(F.col("provider_npi").isNotNull()).groupBy("provider_npi").agg(
-        F.approx_count_distinct("member_id", rsd).cast("double").alias("members_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("double").alias("members_estimate")
     )
 
 
