@@ -368,3 +368,10 @@ def approx_decision_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 def approx_payment_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_payment_rate_quantiles(_run(spark, source_dir).fact)
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every batch step in order, written to a new warehouse folder and logged."""
+    from payerlake.plans.refresh import nightly_refresh as run_refresh
+
+    return run_refresh(spark, source_dir)
