@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from payerlake.llm.chat import format_chats, read_chats
 from payerlake.llm.language import identify_languages
 from payerlake.llm.mixing import plan_mix
+from payerlake.llm.near_copies import near_copies
+from payerlake.llm.neighbours import nearest_neighbours
 from payerlake.llm.packing import pack_documents
+from payerlake.llm.repeats import remove_repeats
 from payerlake.llm.secret_scan import RULES, scan_secrets
 from payerlake.llm.tables import read_table
 from payerlake.llm.token_counts import token_counts
@@ -48,15 +51,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def finite(vector: str) -> Column:
+    """Whether an array is there and all its components are finite numbers."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner products for every twentieth one, in whole 64ths."""
     rows = read_table(spark, folder, "embeddings")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    vectors = rows.select(F.col("vec_id").alias("id"), F.when(usable, whole).alias("v"))
+    vectors = rows.select(F.col("vec_id").alias("id"), F.when(finite("embedding"), whole).alias("v"))
     return top_products(vectors, F.col("id") % 20 == 0)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings found for every hundredth one."""
+    rows = read_table(spark, folder, "embeddings")
+    usable = finite("embedding") & F.exists("embedding", lambda x: x != 0)
+    vectors = rows.select(F.col("vec_id").alias("id"), F.when(usable, F.col("embedding")).alias("v"))
+    return nearest_neighbours(vectors, F.col("id") % 100 == 0)
+
+
 def formatted_chats(turns: DataFrame) -> DataFrame:
     """Conversations formatted, read back from the output, and digested."""
     read = read_chats(format_chats(turns))
@@ -92,3 +107,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word-piece tokens of every document."""
     return token_counts(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the strings of 200 bytes that occur more than once, as digests."""
+    found = remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["first"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 85 percent or more."""
+    return near_copies(read_table(spark, folder, "documents"))

@@ -127,20 +127,22 @@ def _spans(text: Column, rule: Rule, kind: int) -> Column:
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find all secrets in each whole text.
 
-    Returns ``id, text, spans``, one row per input row; ``spans`` is an array
-    of (start, kind, end), ordered by start and then kind, where ``kind`` is
-    the rule's index and positions count code points, the end exclusive.
-    Texts that are null or empty have no spans. Other columns are ignored.
+    Returns ``id, text, spans, others``, one row per input row; ``spans`` is an
+    array of (start, kind, end), ordered by start and then kind, where ``kind``
+    is the rule's index and positions count code points, the end exclusive.
+    Texts that are null or empty have no spans. ``others`` holds the row's
+    other columns.
     """
-    texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    others = F.struct(F.lit(None).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c not in (id_col, text_col)])
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), others.alias("others"))
     found = candidates(trigram_postings(texts, rules), rules).withColumnRenamed("id", "_id")
     joined = texts.join(found, texts["id"].eqNullSafe(found["_id"]), "left")
     none = F.expr(f"cast(array() as array<{SPAN}>)")
     parts = []
     for k, rule in enumerate(rules):
         wanted = F.array_contains("kinds", k) if trigram_query(rule.pattern) else F.col("text").rlike(rule.screen or rule.pattern)
-        parts.append(F.when(wanted, _spans(F.col("text"), rule, k)).otherwise(none))
-    return joined.select("id", "text", F.array_sort(F.flatten(F.array(*parts))).alias("spans"))
+        parts.append(F.when(wanted, _spans(F.coalesce("text", F.lit("")), rule, k)).otherwise(none))
+    return joined.select("id", "text", F.array_sort(F.flatten(F.array(*parts))).alias("spans"), "others")
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from payerlake.session import run_folder
@@ -23,3 +25,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dense(lists: pa.ListArray | pa.ChunkedArray, width: int, kind: str = "f8") -> np.ndarray:
+    """Lists of numbers as rows of a matrix, filled up with zeros."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    out = np.zeros((len(lists), width), kind)
+    counts = np.diff(lists.offsets.to_numpy())
+    out[np.arange(width) < counts[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    return out

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payerlake.llm.tables import stored
+from payerlake.llm.tables import dense, stored
 
 BLOCK = 2048  # vectors per block
 CHUNK = 1024  # vectors whose partial sums are taken at once
@@ -32,10 +32,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.
     kept = [np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros((0, width), "i8")]
     for batch in chain(batches, [None]):
         if batch is not None and len(batch):
-            rows, lists = np.zeros((len(batch), width), "i8"), batch.column(2)
-            counts = np.diff(lists.offsets.to_numpy())
-            rows[np.arange(width) < counts[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
-            new = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), rows)
+            new = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), dense(batch.column(2), width, "i8"))
             kept = [np.concatenate(pair) for pair in zip(kept, new)]
         while len(kept[0]) >= BLOCK or batch is None and len(kept[0]):
             yield tuple(x[:BLOCK] for x in kept)
