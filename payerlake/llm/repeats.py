@@ -26,7 +26,8 @@ from payerlake.llm.tables import stored
 
 GRAM = 40  # bytes that an anchor is chosen by
 BUFFER = 1 << 19  # bytes hashed or sorted at once
-CROWD = 256  # different stretches of one anchor sorted together; more are matched string by string
+CROWD = 4096  # different stretches of one anchor that are sorted at once with as many others
+CROWDS = 16  # such crowds of one anchor that are sorted pair by pair; beyond, strings are matched one by one
 ANCHOR_TYPE = "doc_id long, first long, n int, anchor long, content long"
 
 
@@ -140,15 +141,18 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
             for text, wanted in zip(batch.column(0), batch.column(1)):
                 data = text.as_py().encode("utf-8", "replace")
                 wanted = wanted.as_py()
-                columns = [[w[c] for w in wanted] for c in ("anchor", "content", "crowded")]
+                columns = [[w[c] for w in wanted] for c in ("anchor", "content", "crowds")]
                 columns.append([data[w["first"] : w["first"] + w["n"] - 1 + length] for w in wanted])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "crowded", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "crowds", "bytes"])
 
-    return texts.mapInArrow(cut, "anchor long, content long, crowded boolean, bytes binary")
+    return texts.mapInArrow(cut, "anchor long, content long, crowds long, bytes binary")
 
 
 def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
-    """Repeats among stretches with the same anchor, found in sorted suffixes."""
+    """Repeats among stretches with the same anchor, found in sorted suffixes.
+
+    An anchor's stretches are dealt into crowds of bounded size, and each two crowds are sorted together.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(rows: list[tuple]) -> pa.RecordBatch:
@@ -160,8 +164,9 @@ def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
 
         held, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                if size > BUFFER and row[0] != held[-1][0]:  # all stretches of an anchor stay together
+            for row in zip(*(batch.column(c).to_pylist() for c in range(5))):
+                # All stretches of a pair of crowds stay together, and no stretch is there twice.
+                if held and row[3:] + row[:1] != held[-1][3:] + held[-1][:1] and (size > BUFFER or row[3:] != (0, 0) or held[-1][3:] != (0, 0)):
                     yield solve(held)
                     held, size = [], 0
                 held.append(row)
@@ -169,12 +174,15 @@ def _sorted_repeats(stretches: DataFrame, length: int) -> DataFrame:
         if held:
             yield solve(held)
 
-    together = stretches.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "content", "bytes")
+    own = F.pmod(F.xxhash64("content"), F.col("crowds")).cast("int").alias("own")
+    dealt = stretches.select("anchor", "content", "bytes", own, F.explode(F.sequence(F.lit(0), F.col("crowds").cast("int") - 1)).alias("other"))
+    dealt = dealt.select("anchor", "content", "bytes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    together = dealt.repartition("anchor", "i", "j").sortWithinPartitions("i", "j", "anchor")
     return together.mapInArrow(search, "anchor long, content long, hits array<struct<a:int,b:int>>")
 
 
 def _crowded_repeats(stretches: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many different stretches: strings are matched one by one, by hash."""
+    """The same for anchors with too many crowds: strings are matched one by one, by hash."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,16 +212,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     wanted = kinds.join(crowds, "anchor").select(
         "doc_id",
         F.struct(
-            "anchor", "content", (F.col("kinds") > CROWD).alias("crowded"),
+            "anchor", "content", F.ceil(F.col("kinds") / CROWD).cast("int").alias("crowds"),
             F.shiftright("place", 12).alias("first"), F.col("place").bitwiseAND(4095).cast("int").alias("n"),
         ).alias("w"),
     )
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("w").alias("wanted"))
     stretches = stored(_stretches(docs.join(wanted, "doc_id").select("text", "wanted"), length), "stretch_bytes")
-    found = _sorted_repeats(stretches.filter("not crowded"), length).unionByName(_crowded_repeats(stretches.filter("crowded"), length))
+    found = _sorted_repeats(stretches.filter(F.col("crowds") <= CROWDS), length).unionByName(_crowded_repeats(stretches.filter(F.col("crowds") > CROWDS), length))
     whole = kinds.filter("times > 1").select("anchor", "content")
     copied = rows.join(whole, ["anchor", "content"], "left_semi").select("doc_id", F.col("first").alias("a"), (F.col("first") + F.col("n")).alias("b"))
-    partly = found.join(whole, ["anchor", "content"], "left_anti").withColumn("hit", F.explode("hits"))
+    partly = found.join(whole, ["anchor", "content"], "left_anti").select("anchor", "content", F.explode("hits").alias("hit")).distinct()
     partly = rows.join(partly, ["anchor", "content"]).select("doc_id", (F.col("first") + F.col("hit.a")).alias("a"), (F.col("first") + F.col("hit.b")).alias("b"))
     return copied.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 

@@ -25,9 +25,10 @@ def brute(texts, length):
     return out
 
 
-@pytest.mark.parametrize("crowd", [2, 256])
-def test_equals_counting_all_strings(spark, monkeypatch, crowd):
+@pytest.mark.parametrize("crowd,crowds", [(4096, 16), (8, 16), (2, 3)])
+def test_equals_counting_all_strings(spark, monkeypatch, crowd, crowds):
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "CROWDS", crowds)
     monkeypatch.setattr(repeats, "BUFFER", 5000)
     rng = random.Random(crowd)
     passage, line = prose(rng, 60) + " é中", prose(rng, 14)
