@@ -17,36 +17,39 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payerlake.llm.tables import stored
+from payerlake.llm.token_counts import byte_alphabet
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 500_000  # split words remembered per Python worker; bounds memory, not results
 GROUP = 8192  # pieces packed together
 FILLINGS = 4  # fillings tried around one piece
 PIECE_TYPE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds(dict):
-    """The ids of each split word as little-endian 32-bit numbers, remembered."""
+class Encoder:
+    """Ids of a byte-level vocabulary file, as little-endian 32-bit numbers.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+    Merge ranks are the vocabulary's ids, which lets the faster of two
+    libraries encode; texts that hold a special token's string go to the other.
+    """
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        alphabet = byte_alphabet()
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t not in self.special}
+        self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids = self.encode(word)
-        return ids
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
@@ -61,17 +64,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        words, split, end = WordIds(tokenizer), regex.compile(SPLIT), np.array([end_id], "<u4").tobytes()
+        encoder, end = Encoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                if any(s in text for s in special):
-                    ids = words.encode(text) + end
-                else:
-                    ids = b"".join(map(words.__getitem__, split.findall(text))) + end
+                ids = encoder.encode(text.as_py() or "") + end
                 for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             columns = zip(*rows) if rows else [[]] * 5
@@ -111,7 +108,8 @@ def fillings(counts: np.ndarray, room: int, limit: int = FILLINGS) -> list[tuple
     partner = np.where(same, np.where(at > 0, sizes[np.maximum(at - 1, 0)], 0), partner)
     waste = room - sizes - partner
     found: list[tuple[int, tuple[int, ...]]] = []
-    for i in np.lexsort((-sizes, partner > 0, waste))[: 2 * limit]:
+    order = np.argsort((waste * 2 + (partner > 0)) * (room + 1) + room - sizes)
+    for i in order[: 2 * limit]:
         chosen = [int(x) for x in (sizes[i], partner[i]) if x]
         left = int(waste[i])
         while left:  # more short pieces, the longest that fit
