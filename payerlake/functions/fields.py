@@ -23,6 +23,9 @@ MAX_AMOUNT = Decimal("9999999999.99")
 # Largest whole number a day-count column (decimal(5,0)) holds.
 MAX_WHOLE = Decimal("99999")
 
+# Marks the end of a document while its text is checked.
+_AFTER = "end-of-document-7f3a9c"
+
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -33,9 +36,17 @@ def parse_document(raw: Column | str) -> Column:
 
 
 def is_json_object(raw: Column | str) -> Column:
-    """True when the text is one JSON object, surrounding white space allowed."""
+    """True when the text is exactly one JSON object, surrounding white space allowed.
+
+    The parser stops after one value, so text behind it would go unseen.
+    Within an array that goes on with a known last element, only a single
+    value leaves that element in second place. Objects that repeat a key are
+    refused: which value is meant is not known.
+    """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.coalesce(F.ltrim(raw).startswith("{") & F.try_parse_json(raw).isNotNull(), F.lit(False))
+    closed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_AFTER}"]')))
+    single = F.try_variant_get(closed, "$[1]", "string") == _AFTER
+    return F.coalesce(raw.rlike(r"^[ \t\r\n]*\{") & single, F.lit(False))
 
 
 def text_of(value: Column) -> Column:

@@ -39,8 +39,10 @@ class TableStore:
     def _read_all(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no rows yet
+                return None
+            raise
 
     # Rebuilt tables -----------------------------------------------------------
 

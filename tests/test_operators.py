@@ -92,3 +92,16 @@ def test_ratio_rounds_half_away_from_zero_exactly(spark):
     assert [r.r for r in out] == [Decimal("0.13"), Decimal("-0.13"), None, Decimal("0.53")]
     pct = df.select(percent(F.lit(1), F.lit(3)).alias("p"), percent(F.lit(1), F.lit(0)).alias("z")).first()
     assert (pct.p, pct.z) == (Decimal("33.3"), None)
+
+
+def test_only_one_whole_json_object_is_a_document(spark):
+    from payerlake.functions.fields import is_json_object
+
+    # Deliberately corrupted lines, made up for the test.
+    lines = {
+        '{"a":1}': True, ' \t{"a":{"b":[1,2]}}\n': True, "{}": True,
+        '{"a":1} xx': False, '{"a":1}{"b":2}': False, '{"a":1},': False, '{"a":1},{"b":2}': False, '{"a":1},"b"': False,
+        '{"a":1}]': False, '{"a":1,"a":2}': False, '{"a":': False, "[1]": False, "7": False, "": False, None: False,
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r[0]: r[1] for r in df.select("line", is_json_object("line")).collect()} == lines
