@@ -13,10 +13,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.plans import governance, history, incremental, marts, operations, quality, reports
+from payerlake.plans import governance, history, incremental, marts, operations, quality, refresh, reports
 from payerlake.plans.context import FeedRun
 from payerlake.plans.feeds import CLAIMS
-from payerlake.sources.landed import FEEDS
+from payerlake.plans.store import TableStore
+from payerlake.plans.warehouse import FACT
+from payerlake.session import run_folder
+from payerlake.sources.landed import FEEDS, Landing
 from payerlake.sources.loader import load_feeds
 
 
@@ -370,8 +373,32 @@ def approx_payment_rate_quantiles(spark: SparkSession, source_dir: str) -> DataF
     return reports.approx_payment_rate_quantiles(_run(spark, source_dir).fact)
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every batch step in order, written to a new warehouse folder and logged."""
-    from payerlake.plans.refresh import nightly_refresh as run_refresh
+def nightly_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Every batch step in order, stored and logged; returns each step's status.
 
-    return run_refresh(spark, source_dir)
+    ``warehouse_root`` holds the tables of earlier runs; by default it is a new folder.
+    """
+    landing = Landing(spark, source_dir)
+    store = TableStore(spark, warehouse_root or run_folder(spark, "warehouse"))
+    return refresh.nightly_refresh(store, {f: landing.feed(f) for f in FEEDS}, landing.run_log())
+
+
+def nightly_refresh_incremental(
+    spark: SparkSession, source_dir: str, first_until: dt.datetime = dt.datetime(2025, 7, 1), warehouse_root: str | None = None
+) -> DataFrame:
+    """The second plan's claims fact after two nightly runs, and which rows the second one wrote.
+
+    The first run takes the loads up to ``first_until``, the second one the rest.
+    """
+    landing = Landing(spark, source_dir)
+    store = TableStore(spark, warehouse_root or run_folder(spark, "warehouse"))
+    lines = landing.verified_feeds()
+    for until in (first_until, None):
+        due = lines if until is None else lines.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
+        refresh.nightly_refresh(store, {f: due.filter(F.col("feed") == f).drop("feed") for f in FEEDS}, landing.run_log())
+    runs = max(store.versions(refresh.RUN_LOG))
+    written = store.read(FACT)
+    if written is None:
+        raise RuntimeError("quality tests failed in both runs, so there is no fact; see the run log")
+    last = written.groupBy("claim_id").agg((F.max("_version") == runs).alias("refreshed"))
+    return store.merged(FACT, "claim_id").join(last, "claim_id").select(*marts.FACT_COLUMNS, "refreshed")

@@ -1,103 +1,102 @@
-"""The nightly refresh: every batch step in order, each logged and written.
+"""The nightly refresh: every batch step in order, each stored and logged.
 
-Steps: load the RAW feeds; stage the four feeds; run the quality tests;
-snapshot members; build the provider and date dimensions, the claims fact and
-the PA metrics mart. Each step's table is written as a new generation in the
-warehouse, and one run-log row is appended per step. When a quality test
-fails, the five mart steps are marked SKIPPED and nothing of them is written,
-so readers keep the previous marts.
+A run takes the landed files that are not stored yet, brings staging up to
+date, tests it, and then updates member history, dimensions, the claims fact
+and the PA metrics. Each step reads the stored tables of the steps before it.
+The first run builds everything; later ones write only staging and fact rows
+that changed. When a quality test fails, the marts stay as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payerlake import jobs
+from payerlake.plans import warehouse as w
+from payerlake.plans.quality import run_quality_tests
 from payerlake.plans.store import TableStore
-from payerlake.session import run_folder
 from payerlake.sources.calendar import dim_date
+from payerlake.sources.landed import FEEDS, RUN_LOG_SCHEMA
 
 RUN_LOG = "ops/run_log"
-LOG_SCHEMA = (
-    "log_id bigint, run_ts timestamp_ntz, step_name string, source string, rows_loaded bigint, "
-    "rows_rejected bigint, status string, message string, run_by string, warehouse string"
-)
-STAGING_STEPS = ("stage_patients", "stage_coverage", "stage_claims", "stage_prior_auth")
-MART_STEPS = ("snapshot_members", "build_dim_provider", "build_dim_date", "build_fct_claims", "build_pa_metrics_mart")
-TABLES = {
-    "load_raw_feeds": "raw/all_feeds",
-    "stage_patients": "staging/patients",
-    "stage_coverage": "staging/coverage",
-    "stage_claims": "staging/claims",
-    "stage_prior_auth": "staging/prior_auth",
-    "run_quality_tests": "ops/quality_results",
-    "snapshot_members": "history/dim_member",
-    "build_dim_provider": "marts/dim_provider",
-    "build_dim_date": "marts/dim_date",
-    "build_fct_claims": "marts/fct_claims",
-    "build_pa_metrics_mart": "marts/pa_metrics_mart",
+QUALITY = "ops/quality_results"
+CALENDAR = "marts/dim_date"
+TEST_STEP = "run_quality_tests"
+MART_STEPS = {
+    "snapshot_members": w.HISTORY,
+    "build_dim_provider": w.PROVIDERS,
+    "build_dim_date": CALENDAR,
+    "build_fct_claims": w.FACT,
+    "build_pa_metrics_mart": w.PA_MART,
 }
 
 
-def _builders(spark: SparkSession, source_dir: str) -> dict:
-    return {
-        "load_raw_feeds": lambda: jobs.load_raw_feeds(spark, source_dir),
-        "stage_patients": lambda: jobs.stage_patients(spark, source_dir),
-        "stage_coverage": lambda: jobs.stage_coverage(spark, source_dir),
-        "stage_claims": lambda: jobs.stage_claims(spark, source_dir),
-        "stage_prior_auth": lambda: jobs.stage_prior_auth(spark, source_dir),
-        "run_quality_tests": lambda: jobs.run_quality_tests(spark, source_dir),
-        "snapshot_members": lambda: jobs.snapshot_members(spark, source_dir),
-        "build_dim_provider": lambda: jobs.build_dim_provider(spark, source_dir),
-        "build_dim_date": lambda: dim_date(spark),
-        "build_fct_claims": lambda: jobs.build_fct_claims(spark, source_dir),
-        "build_pa_metrics_mart": lambda: jobs.build_pa_metrics_mart(spark, source_dir),
-    }
+def last_log_id(*logs: DataFrame | None) -> int:
+    return max([0, *[log.agg(F.max("log_id")).first()[0] or 0 for log in logs if log is not None]])
 
 
 def nightly_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_root: str | None = None,
+    store: TableStore,
+    landed: dict[str, DataFrame],
+    past_log: DataFrame | None = None,
     run_ts: dt.datetime | None = None,
     run_by: str = "SVC_LOADER",
 ) -> DataFrame:
-    """Run every step in order; returns (step_name, status, rows_loaded) per step.
+    """Run every step over the landed lines of the four feeds.
 
-    ``warehouse_root`` defaults to a new folder under the session's shared
-    checkpoint folder. Row counts come from the written tables.
+    Returns ``step_name, status, rows_loaded`` per step, in order; the rows
+    are those that the step wrote. One log row per step is added to the run
+    log, with ids above those in it and in ``past_log``. A step that raises
+    is logged as FAILED and ends the run.
     """
-    store = TableStore(spark, warehouse_root or run_folder(spark, "warehouse"))
+    spark = store.spark
+    run = max(store.versions(RUN_LOG), default=0) + 1
     run_ts = run_ts or dt.datetime.now()
-    build = _builders(spark, source_dir)
-    results: list[tuple[str, str, int | None]] = []
 
-    def write(step: str) -> DataFrame:
-        store.write_generation(TABLES[step], build[step]())
-        return store.read_current(TABLES[step])
+    def load() -> None:
+        for feed in FEEDS:
+            w.add_lines(store, feed, w.new_lines(store, feed, landed[feed]), run)
 
-    for step in ("load_raw_feeds", *STAGING_STEPS):
-        results.append((step, "SUCCESS", write(step).count()))
-    tests = write("run_quality_tests")
-    failed = tests.filter(~F.col("passed")).count()
-    results.append(("run_quality_tests", "FAILED" if failed else "SUCCESS", tests.count()))
-    for step in MART_STEPS:
-        if failed:
-            results.append((step, "SKIPPED", None))
-        else:
-            results.append((step, "SUCCESS", write(step).count()))
+    steps = {"load_raw_feeds": (load, [w.lines_table(f) for f in FEEDS])}
+    for feed in FEEDS:
+        steps[f"stage_{feed}"] = (lambda feed=feed: w.update_staging(store, feed, run), [w.staging_table(feed)])
+    updates = {
+        TEST_STEP: lambda: store.write(QUALITY, run_quality_tests({f: w.staged(store, f) for f in FEEDS}), run),
+        "snapshot_members": lambda: w.update_history(store, run),
+        "build_dim_provider": lambda: w.update_providers(store, run),
+        "build_dim_date": lambda: store.write(CALENDAR, dim_date(spark), run),
+        "build_fct_claims": lambda: w.update_fact(store, run),
+        "build_pa_metrics_mart": lambda: w.update_pa_mart(store, run),
+    }
+    steps |= {name: (update, [{TEST_STEP: QUALITY, **MART_STEPS}[name]]) for name, update in updates.items()}
 
-    previous = store.read(RUN_LOG)
-    last = 0 if previous is None else previous.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-    log = [
-        (last + i + 1, run_ts, step, "nightly_refresh", rows, None, status,
-         f"{failed} quality checks failed" if status in ("FAILED", "SKIPPED") else None, run_by, "TRANSFORM_WH")
-        for i, (step, status, rows) in enumerate(results)
-    ]
-    store.append(RUN_LOG, spark.createDataFrame(log, LOG_SCHEMA))
-    order = {step: i for i, (step, _, _) in enumerate(results)}
-    report = spark.createDataFrame(results, "step_name string, status string, rows_loaded bigint")
-    return report.withColumn("_o", F.create_map(*[F.lit(x) for kv in order.items() for x in kv])[F.col("step_name")]).orderBy("_o").drop("_o")
+    results: list[tuple[str, str, int | None, int | None, str | None]] = []
+    failed = 0
+    try:
+        for name, (update, tables) in steps.items():
+            if failed and name in MART_STEPS:
+                results.append((name, "SKIPPED", None, None, "quality tests failed"))
+                continue
+            try:
+                update()
+            except Exception as error:
+                results.append((name, "FAILED", None, None, str(error)[:2000]))
+                raise
+            written = [store.read(t).filter(F.col("_version") == run) for t in tables]
+            rejected = None
+            if name == "load_raw_feeds":
+                rejected = sum(df.filter("is_object AND rejection_reason IS NOT NULL").count() for df in written)
+            if name == TEST_STEP:
+                failed = written[0].filter("NOT passed").count()
+            status, message = ("FAILED", f"{failed} quality checks failed") if failed else ("SUCCESS", None)
+            results.append((name, status, sum(df.count() for df in written), rejected, message))
+    finally:
+        first = last_log_id(past_log, store.read(RUN_LOG)) + 1
+        log = [
+            (first + i, run_ts, name, "nightly_refresh", rows, rejected, status, message, run_by, "TRANSFORM_WH")
+            for i, (name, status, rows, rejected, message) in enumerate(results)
+        ]
+        store.write(RUN_LOG, spark.createDataFrame(log, RUN_LOG_SCHEMA), run)
+    return spark.createDataFrame([r[:3] for r in results], "step_name string, status string, rows_loaded bigint")

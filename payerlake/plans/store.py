@@ -1,31 +1,24 @@
-"""Where pipeline tables live: Parquet folders under one warehouse root.
+"""Where pipeline tables live: Parquet folders of numbered versions under one root.
 
-Two kinds of tables:
+Every write adds one version (a stream's batch or a nightly run). Writing a
+version again replaces what an earlier, stopped attempt at it left, so each
+step can simply be repeated. A small table of versions beside the data says
+which ones are complete and with which columns; it makes an empty version
+count, and finding the newest one reads no data.
 
-* append-only tables (raw documents, rejects, manifests, the run log) are
-  partitioned by load; rewriting a load's partition replaces it (dynamic
-  partition overwrite), so replaying a load never duplicates rows;
-* rebuilt tables (staging, history, marts) are written as a new generation
-  (a ``_gen`` partition) and readers take the newest one. A job never
-  overwrites the folder it reads, and a generation becomes visible only
-  when its write job commits.
+A table is read in one of three ways: all its versions (``read``), the newest
+one (``latest``), or, for tables that store changed rows only, the newest row
+of each key (``merged``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import itertools
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-_counter = itertools.count()
-
-
-def new_generation() -> str:
-    """A generation id that sorts after every earlier one made by this process."""
-    return dt.datetime.now().strftime("%Y%m%d%H%M%S%f") + f"{next(_counter):06d}"
+from pyspark.sql import types as T
 
 
 class TableStore:
@@ -36,54 +29,53 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read_all(self, name: str) -> DataFrame | None:
+    def versions(self, name: str, before: int | None = None) -> dict[int, T.StructType]:
+        """Complete versions of a table, oldest first, with their columns."""
         try:
-            return self.spark.read.parquet(self.path(name))
+            rows = self.spark.read.schema("version long, columns string").parquet(self.path(f"_versions/{name}")).collect()
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no rows yet
-                return None
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return {}
             raise
+        found = {r.version: T.StructType.fromJson(json.loads(r.columns)) for r in rows}
+        return {v: found[v] for v in sorted(found) if before is None or v < before}
 
-    # Rebuilt tables -----------------------------------------------------------
-
-    def write_generation(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        gen = new_generation()
+    def write(self, name: str, df: DataFrame, version: int) -> None:
+        """Write ``df`` as one version, in place of an earlier attempt at the same version."""
         (
-            df.withColumn("_gen", F.lit(gen))
-            .write.mode("append")
-            .partitionBy("_gen", *partition_by)
-            .parquet(self.path(name))
-        )
-        return gen
-
-    def read_current(self, name: str) -> DataFrame | None:
-        """The newest generation, or None when the table does not exist yet."""
-        df = self._read_all(name)
-        if df is None:
-            return None
-        latest = df.agg(F.max("_gen")).scalar()
-        return df.filter(F.col("_gen") == latest).drop("_gen")
-
-    # Append-only tables -------------------------------------------------------
-
-    def write_loads(self, name: str, df: DataFrame, time_col: str = "loaded_at") -> None:
-        """Write rows partitioned by load, replacing those loads' partitions only."""
-        (
-            df.withColumn("_load", load_key(F.col(time_col)))
+            df.withColumn("_version", F.lit(version).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_load")
+            .partitionBy("_version")
             .parquet(self.path(name))
         )
+        mark = self.spark.createDataFrame([(version, df.schema.json())], "version long, columns string")
+        mark.coalesce(1).write.mode("append").parquet(self.path(f"_versions/{name}"))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
-
-    def read(self, name: str) -> DataFrame | None:
-        df = self._read_all(name)
-        return df.drop("_load") if df is not None and "_load" in df.columns else df
+    def read(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Rows of all complete versions with their ``_version``; None when there is none.
 
-
-def load_key(ts) -> F.Column:
-    """Partition value of a load: its time as sortable text."""
-    return F.date_format(ts, "yyyyMMddHHmmssSSSSSS")
+        Columns are those of the newest version: older rows have NULL in new
+        columns, and columns that are gone disappear from them.
+        """
+        versions = self.versions(name, before)
+        if not versions:
+            return None
+        columns = T.StructType([*versions[max(versions)].fields, T.StructField("_version", T.LongType())])
+        rows = self.spark.read.schema(columns).parquet(self.path(name))
+        return rows.filter(F.col("_version") <= max(versions))
+
+    def latest(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Rows of the newest version."""
+        rows = self.read(name, before)
+        return None if rows is None else rows.filter(F.col("_version") == max(self.versions(name, before))).drop("_version")
+
+    def merged(self, name: str, key: str, before: int | None = None) -> DataFrame | None:
+        """The newest row of each key in a table of changes, without deleted keys."""
+        rows = self.read(name, before)
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in (key, "_version")]
+        newest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+        current = newest.filter("_row.change_type <> 'delete'")
+        return current.select(key, *[F.col("_row")[c].alias(c) for c in values if c != "change_type"])

@@ -67,6 +67,11 @@ class Landing:
             raise ValueError(f"unknown feed {feed!r}")
         return read_landed(self.spark, self.path(f"raw_{feed}"))
 
+    def verified_feeds(self) -> DataFrame:
+        """Landed lines of the second plan, all feeds in one table with a ``feed`` column."""
+        schema = T.StructType([T.StructField("feed", T.StringType()), *LANDED_SCHEMA.fields])
+        return self.spark.read.schema(schema).parquet(self.path("verified_feeds"))
+
     def run_log(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path("run_log"))
 

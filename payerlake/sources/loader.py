@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.fields import is_json_object
@@ -23,9 +23,11 @@ _FILE_KEY = ["source_file", "landed_at"]
 _CONTENT = ["source_file", "lines", "content_a", "content_b"]
 
 
-def file_fingerprints(landed: DataFrame) -> DataFrame:
+def file_fingerprints(landed: DataFrame, bad: Column | None = None) -> DataFrame:
     """One row per (source_file, landed_at): line counts and a content fingerprint.
 
+    ``bad`` tells lines that are not one JSON object, if that is known already.
+
     The fingerprint is the sum of two independent 64- and 32-bit hashes of the
     lines, which does not depend on line order, plus the line count.
     """
@@ -33,10 +35,16 @@ def file_fingerprints(landed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.xxhash64("raw_data").cast("decimal(38,0)")).alias("content_a"),
         F.sum(F.hash("raw_data").cast("decimal(38,0)")).alias("content_b"),
-        F.count_if(~is_json_object("raw_data")).alias("bad_lines"),
+        F.count_if(~is_json_object("raw_data") if bad is None else bad).alias("bad_lines"),
     )
 
 
+def add_fingerprints(parts: DataFrame) -> DataFrame:
+    """Fingerprints of whole files from those of their parts."""
+    sums = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in ("lines", "content_a", "content_b", "bad_lines")]
+    return parts.groupBy(*_FILE_KEY).agg(*sums)
+
+
 def refused_loads(files: DataFrame) -> DataFrame:
     """Loads with at least one unparsable line, from :func:`file_fingerprints`."""
     return (
