@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from payerlake.plans import governance, history, incremental, marts, operations,
 from payerlake.plans.context import FeedRun
 from payerlake.plans.feeds import CLAIMS
 from payerlake.plans.store import TableStore
-from payerlake.plans.warehouse import FACT
+from payerlake.plans.warehouse import FACT, raw_documents
 from payerlake.session import run_folder
-from payerlake.sources.landed import FEEDS, Landing
+from payerlake.sources.files import read_landed_files, read_lookup
+from payerlake.sources.landed import FEEDS, ROLE_MAP_SCHEMA, Landing
 from payerlake.sources.loader import load_feeds
 
 
@@ -402,3 +404,29 @@ def nightly_refresh_incremental(
         raise RuntimeError("quality tests failed in both runs, so there is no fact; see the run log")
     last = written.groupBy("claim_id").agg((F.max("_version") == runs).alias("refreshed"))
     return store.merged(FACT, "claim_id").join(last, "claim_id").select(*marts.FACT_COLUMNS, "refreshed")
+
+
+def load_landed_files(spark: SparkSession, landing_dir: str, warehouse_root: str) -> DataFrame:
+    """Load the files under ``landing_dir/<feed>`` that are new; returns all raw documents."""
+    store = TableStore(spark, warehouse_root)
+    refresh.load_landed(store, {f: read_landed_files(spark, f"{landing_dir}/{f}") for f in FEEDS})
+    parts = [raw_documents(store, f).select(F.lit(f).alias("feed"), "*") for f in FEEDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_role_extracts(spark: SparkSession, source_dir: str, roles_csv: str, warehouse_root: str) -> DataFrame:
+    """One de-identified claims extract per role of a CSV lookup."""
+    run = _run(spark, source_dir)
+    mapping = read_lookup(spark, roles_csv, ROLE_MAP_SCHEMA)
+    return governance.publish_extracts(TableStore(spark, warehouse_root), run.fact, run.staged("patients"), mapping)
+
+
+def reconcile_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.reconcile_loads(_run(spark, source_dir))
+
+
+def paid_claims_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid claims per service month as known at each later month's end."""
+    run = _run(spark, source_dir)
+    first, last = run.raw("claims").agg(F.trunc(F.min("loaded_at"), "MM"), F.trunc(F.max("loaded_at"), "MM")).first()
+    return incremental.paid_triangle(run.valid("claims"), first, last)

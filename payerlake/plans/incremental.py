@@ -166,3 +166,38 @@ def propagate(fact: DataFrame, changes: DataFrame, member_history: DataFrame, pr
     deletes = changes.filter(F.col("change_type") == "delete").select("claim_id", "change_type")
     as_changes = rebuilt.unionByName(deletes, allowMissingColumns=True)
     return apply_changes(fact, as_changes, "claim_id")
+
+
+def paid_triangle(valid_claims: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Paid claims per service month as they stood at each month's end.
+
+    Each change of a claim takes its earlier state out of the totals and puts
+    the new one in. Summed per month of the change, these are few rows, which
+    then count for every later month end.
+    """
+    month = F.trunc("_load", "MM")
+    states = claim_states_per_load(valid_claims).groupBy("claim_id", month.alias("month")).agg(
+        F.max_by(F.struct(F.trunc("service_date", "MM").alias("service_month"), F.coalesce("paid_amount", F.lit(0)).alias("paid")), "_load").alias("new")
+    )
+    old = F.lag("new").over(Window.partitionBy("claim_id").orderBy("month"))
+    parts = states.withColumn("old", old).select(
+        "month", F.inline(F.array(F.struct(F.lit(1).alias("n"), F.col("new").alias("s")), F.struct(F.lit(-1).alias("n"), F.col("old").alias("s"))))
+    )
+    deltas = parts.filter("s.service_month IS NOT NULL").groupBy("s.service_month", "month").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("s.paid")).alias("paid")
+    )
+    ends = F.sequence(F.greatest("month", F.lit(first_month)), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
+    totals = deltas.select("service_month", "n", "paid", F.explode(ends).alias("as_of_month")).groupBy("service_month", "as_of_month").agg(
+        F.sum("n").alias("claim_count"), F.sum("paid").cast("decimal(22,2)").alias("paid_total")
+    ).filter("claim_count > 0")
+    before = Window.partitionBy("service_month").orderBy("as_of_month")
+    is_next = F.add_months(F.lag("as_of_month").over(before), 1) == F.col("as_of_month")
+    earlier = F.when(is_next, F.lag("paid_total").over(before)).otherwise(F.lit(0).cast("decimal(22,2)"))
+    return totals.select(
+        "service_month",
+        "as_of_month",
+        F.months_between("as_of_month", "service_month").cast("int").alias("dev_month"),
+        "claim_count",
+        "paid_total",
+        (F.col("paid_total") - earlier).cast("decimal(23,2)").alias("paid_change"),
+    )

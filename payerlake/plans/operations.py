@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.numeric import percent
@@ -96,6 +96,38 @@ def source_freshness(run: FeedRun, now: dt.datetime, warn_hours: float = 12, err
     return latest.withColumn("age_hours", age).withColumn("status", status)
 
 
+def reconcile_loads(run: FeedRun) -> DataFrame:
+    """What became of every landed line of each load, and the keys that the load brought in.
+
+    A taken load's lines are skipped (their file was taken before), valid or
+    rejected; a refused load has zeros besides its lines.
+    """
+    parts = []
+    for f in FEEDS:
+        loads = file_fingerprints(run.landing.feed(f)).groupBy("landed_at").agg(
+            F.sum("lines").alias("lines_landed"), (F.sum("bad_lines") > 0).alias("refused")
+        )
+        valid = F.col("rejection_reason").isNull()
+        lines = run.shredded(f).groupBy(F.col("loaded_at").alias("landed_at")).agg(
+            F.count_if(valid).alias("documents_valid"), F.count_if(~valid).alias("documents_rejected")
+        )
+        key = SPECS[f].key
+        held = run.valid(f).groupBy(key, F.col("loaded_at").alias("landed_at")).agg(F.lit(1).alias("held"))
+        first = held.withColumn("first", F.min("landed_at").over(Window.partitionBy(key)))
+        keys = first.groupBy("landed_at").agg(
+            F.count_if(F.col("landed_at") == F.col("first")).alias("keys_inserted"),
+            F.count_if(F.col("landed_at") > F.col("first")).alias("keys_updated"),
+        )
+        joined = loads.join(lines, "landed_at", "left").join(keys, "landed_at", "left").na.fill(0)
+        skipped = F.col("lines_landed") - F.col("documents_valid") - F.col("documents_rejected")
+        parts.append(joined.select(
+            F.lit(f).alias("feed"), "landed_at", F.when(F.col("refused"), "refused").otherwise("taken").alias("outcome"),
+            "lines_landed", F.when(F.col("refused"), 0).otherwise(skipped).cast("bigint").alias("lines_skipped"),
+            "documents_valid", "documents_rejected", "keys_inserted", "keys_updated",
+        ))
+    return _union(parts)
+
+
 def distinct_source_files(run: FeedRun) -> DataFrame:
     parts = [
         run.raw(f).groupBy("source_file").agg(

@@ -100,3 +100,18 @@ def nightly_refresh(
         ]
         store.write(RUN_LOG, spark.createDataFrame(log, RUN_LOG_SCHEMA), run)
     return spark.createDataFrame([r[:3] for r in results], "step_name string, status string, rows_loaded bigint")
+
+
+def load_landed(store: TableStore, landed: dict[str, DataFrame], run_by: str = "SVC_LOADER") -> None:
+    """Take the landed files that are not stored yet, and log each load, FAILED for a refused one."""
+    run = max(store.versions(RUN_LOG), default=0) + 1
+    now, log = dt.datetime.now(), []
+    first = last_log_id(store.read(RUN_LOG)) + 1
+    for feed, lines in landed.items():
+        w.add_lines(store, feed, w.new_lines(store, feed, lines), run)
+        files = store.read(w.files_table(feed)).filter(F.col("_version") == run)
+        loads = files.groupBy("landed_at").agg(F.sum("lines").alias("lines"), F.sum("bad_lines").alias("bad"))
+        for load in loads.orderBy("landed_at").collect():
+            outcome = (0, load.lines, "FAILED", f"{load.bad} unreadable lines") if load.bad else (load.lines, 0, "SUCCESS", None)
+            log.append((first + len(log), now, f"load_{feed}", str(load.landed_at), *outcome, run_by, "LOAD_WH"))
+    store.write(RUN_LOG, store.spark.createDataFrame(log, RUN_LOG_SCHEMA), run)

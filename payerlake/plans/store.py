@@ -8,7 +8,8 @@ count, and finding the newest one reads no data.
 
 A table is read in one of three ways: all its versions (``read``), the newest
 one (``latest``), or, for tables that store changed rows only, the newest row
-of each key (``merged``).
+of each key (``merged``). A store remembers the versions it has seen, so open
+a new one to see what another process wrote since.
 """
 
 from __future__ import annotations
@@ -25,20 +26,26 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: dict[str, dict[int, T.StructType]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def versions(self, name: str, before: int | None = None) -> dict[int, T.StructType]:
         """Complete versions of a table, oldest first, with their columns."""
+        if name not in self._seen:
+            self._seen[name] = self._stored_versions(name)
+        found = self._seen[name]
+        return {v: found[v] for v in sorted(found) if before is None or v < before}
+
+    def _stored_versions(self, name: str) -> dict[int, T.StructType]:
         try:
             rows = self.spark.read.schema("version long, columns string").parquet(self.path(f"_versions/{name}")).collect()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return {}
             raise
-        found = {r.version: T.StructType.fromJson(json.loads(r.columns)) for r in rows}
-        return {v: found[v] for v in sorted(found) if before is None or v < before}
+        return {r.version: T.StructType.fromJson(json.loads(r.columns)) for r in rows}
 
     def write(self, name: str, df: DataFrame, version: int) -> None:
         """Write ``df`` as one version, in place of an earlier attempt at the same version."""
@@ -49,8 +56,10 @@ class TableStore:
             .partitionBy("_version")
             .parquet(self.path(name))
         )
-        mark = self.spark.createDataFrame([(version, df.schema.json())], "version long, columns string")
+        known = self.versions(name)
+        mark = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(df.schema.json()).alias("columns"))
         mark.coalesce(1).write.mode("append").parquet(self.path(f"_versions/{name}"))
+        self._seen[name] = known | {version: df.schema}
 
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
         """Rows of all complete versions with their ``_version``; None when there is none.
