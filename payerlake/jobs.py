@@ -195,9 +195,7 @@ def refresh_fct_claims_changed_keys(
 
 def high_water_missed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _run(spark, source_dir)
-    taken = incremental.high_water_taken(run.valid("claims"))
-    fact = marts.fct_claims(taken, run.member_history, run.providers)
-    return incremental.missed_by_high_water(run.staged("claims"), fact)
+    return incremental.missed_by_high_water(run.staged("claims"), incremental.high_water_taken(run.valid("claims")))
 
 
 def cdc_propagate(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:

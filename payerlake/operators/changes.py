@@ -1,4 +1,4 @@
-"""Change capture between two versions of a keyed table, and applying changes."""
+"""Change capture between two versions of a keyed table."""
 
 from __future__ import annotations
 
@@ -32,23 +32,3 @@ def diff_by_key(before: DataFrame, after: DataFrame, key: str, compare: list[str
     cols = [F.coalesce(F.col(f"a.{key}"), F.col(f"b.{key}")).alias(key), change.alias("change_type")]
     cols += [F.col(f"a.{c}").alias(c) for c in after.columns if c != key]
     return joined.select(*cols).filter(F.col("change_type").isNotNull())
-
-
-def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Upsert inserted and updated rows into ``target`` and remove deleted keys.
-
-    ``changes`` has ``key``, ``change_type`` and the target's columns.
-    """
-    untouched = target.join(changes.select(key), key, "left_anti")
-    upserts = changes.filter(F.col("change_type") != "delete").select(*target.columns)
-    return untouched.unionByName(upserts)
-
-
-def replace_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Merge by key: rows of ``rows`` replace the target's rows of the same key; new keys are added.
-
-    Columns follow ``rows``: a column new in ``rows`` is NULL on old target
-    rows, and a column no longer in ``rows`` is dropped.
-    """
-    kept = target.join(rows.select(key), key, "left_anti")
-    return kept.unionByName(rows, allowMissingColumns=True).select(*rows.columns)

@@ -7,7 +7,7 @@ Three ways to keep the fact current after claims loads:
 * changed keys: replace the fact rows of every claim whose staged values or
   member/provider attributes changed (equals a full rebuild);
 * change capture: the inserted, updated and deleted staging rows between two
-  points in time, applied to the fact.
+  points in time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payerlake.operators.changes import apply_changes, diff_by_key, replace_rows
+from payerlake.operators.changes import diff_by_key
 from payerlake.plans import history, marts
 from payerlake.plans.feeds import CLAIMS
 from payerlake.plans.staging import stage_documents
@@ -69,24 +69,11 @@ def high_water_taken(valid_claims: DataFrame) -> DataFrame:
     return last.select("claim_id", *[F.col(f"_t.{c}").alias(c) for c in values])
 
 
-def refresh_by_high_water(fact: DataFrame | None, staged: DataFrame, member_history: DataFrame, providers: DataFrame) -> DataFrame:
-    """One high-water refresh: a missing or empty fact takes everything; else rows after its latest date.
-
-    Rows replace fact rows of the same claim; the fact follows the model's
-    columns (new ones NULL on old rows).
-    """
-    if fact is None or fact.isEmpty():
-        return marts.fct_claims(staged, member_history, providers)
-    mark = fact.agg(F.max("service_date")).scalar()
-    delta = staged.filter(F.col("service_date") > mark)
-    return replace_rows(fact, marts.fct_claims(delta, member_history, providers), "claim_id")
-
-
-def missed_by_high_water(stage_claims: DataFrame, fact: DataFrame) -> DataFrame:
+def missed_by_high_water(stage_claims: DataFrame, taken: DataFrame) -> DataFrame:
     """Claims the high-water fact never took, or holds with outdated values."""
     compare = [c for c in STAGE_COLUMNS if c not in ("claim_id", "loaded_at")]
     s = stage_claims.alias("s")
-    f = fact.select("claim_id", *compare).withColumn("_in_fact", F.lit(True)).alias("f")
+    f = taken.select("claim_id", *compare).withColumn("_in_fact", F.lit(True)).alias("f")
     joined = s.join(f, F.col("s.claim_id") == F.col("f.claim_id"), "left")
     stale = F.lit(False)
     for c in compare:
@@ -159,15 +146,6 @@ def cdc_changes(valid_claims: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return staging_changes(before, after)
 
 
-def propagate(fact: DataFrame, changes: DataFrame, member_history: DataFrame, providers: DataFrame) -> DataFrame:
-    """Apply staging changes to the fact: rebuild changed claims, drop deleted ones."""
-    rows = changes.filter(F.col("change_type") != "delete").select(*STAGE_COLUMNS)
-    rebuilt = marts.fct_claims(rows, member_history, providers).withColumn("change_type", F.lit("upsert"))
-    deletes = changes.filter(F.col("change_type") == "delete").select("claim_id", "change_type")
-    as_changes = rebuilt.unionByName(deletes, allowMissingColumns=True)
-    return apply_changes(fact, as_changes, "claim_id")
-
-
 def paid_triangle(valid_claims: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Paid claims per service month as they stood at each month's end.
 

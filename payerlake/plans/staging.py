@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payerlake.operators.shred import shred
 from payerlake.operators.upsert import latest_per_key
-from payerlake.plans.feeds import PA_DECISION_COLUMNS, PRIOR_AUTH, SPECS, FeedSpec
+from payerlake.plans.feeds import PA_DECISION_COLUMNS, PRIOR_AUTH, FeedSpec
 
 _CARRY = ("raw_data", "source_file", "loaded_at")
 
@@ -99,9 +99,3 @@ def _stage_prior_auth(valid: DataFrame, with_order: bool) -> DataFrame:
 def rebuild_documents(valid: DataFrame, spec: FeedSpec) -> DataFrame:
     """Staging without upsert: one row per valid document, repeats kept."""
     return valid.select(*spec.columns, "source_file", "loaded_at")
-
-
-def stage_feed(raw: DataFrame, feed: str) -> DataFrame:
-    """RAW rows of ``feed`` -> its staging table."""
-    spec = SPECS[feed]
-    return stage_documents(valid_documents(shred_feed(raw, spec)), spec)
