@@ -7,9 +7,11 @@ band become candidates. For these, the registers' comparison gives the
 likeliest overlap, and pairs that may reach the threshold are confirmed on
 the full sets.
 
-Documents with the same set are one class from the start, and a cluster of
-candidates is compared block by block, so neither many copies nor a large
-group of near copies meets in one task.
+Documents with the same set are one class from the start. A cluster of
+candidates is first compared within blocks that its first document joins, which
+takes time in line with its size and mostly finds one large group. Only what
+is still apart is then compared with the rest, again block by block. So neither
+many copies nor a large group of near copies meets in one task or pair by pair.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payerlake.llm.components import components
@@ -143,6 +145,68 @@ def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def _place(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def meet_in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each cluster's members into its blocks; its first member joins all of them."""
+    own = _place(F.col("blocks"))
+    met = F.when(F.col("id") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    meetings = F.transform(met, lambda k: F.struct(k.alias("i"), k.alias("j")))
+    return members.select("id", "cluster", own.alias("own"), F.col("id").alias("part"), "registers", meetings.alias("meetings"))
+
+
+def meet_across(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Let members outside their cluster's largest part meet all members of other parts.
+
+    ``parts`` has ``id, part`` of linked members. Clusters of one block, and
+    those that are one part, are done.
+    """
+    apart = members.filter("blocks > 1").join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    counts = apart.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+    shapes = counts.groupBy("cluster").agg(
+        F.max_by("part", F.struct("n", "part")).alias("largest"),
+        F.ceil(F.max("n") / BLOCK).cast("int").alias("large_blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("other_blocks"),
+    )
+    apart = apart.join(shapes.filter("other_blocks > 0"), "cluster")
+    # Blocks are numbered from the other parts' to the largest part's, which don't meet each other.
+    is_large, others, large = F.col("part") == F.col("largest"), F.col("other_blocks"), F.col("large_blocks")
+    apart = apart.withColumn("own", F.when(is_large, others + _place(large)).otherwise(_place(others)))
+    met = F.sequence(F.lit(0), F.when(is_large, others).otherwise(others + large) - 1)
+    meetings = F.transform(met, lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j")))
+    return apart.select("id", "cluster", "own", "part", "registers", meetings.alias("meetings"))
+
+
+def compared(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a, b``: parts with a confirmed link between them, of members that meet in the same block or pair of blocks."""
+    members = members.select("id", F.struct("cluster", "own", "part", "registers", "meetings").alias("m"))
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column(1).to_pylist(), width)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["m", "shingles"])
+
+    def links(group: pa.Table) -> pa.Table:
+        own, part = group.column("own").to_numpy(), group.column("part").to_numpy()
+        found = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
+        registers = np.stack([np.frombuffer(r, np.uint16) for r in group.column("registers").to_pylist()])
+        maybe = may_overlap(np.array([len(s) for s in found]), registers, percent / 100 - MARGIN)
+        maybe &= part[:, None] != part
+        if group.column("i")[0] != group.column("j")[0]:
+            maybe &= own[:, None] != own
+        rows = np.flatnonzero(maybe.any(1))
+        pairs = spanning(confirmed([found[r] for r in rows], maybe[np.ix_(rows, rows)], percent)) if len(rows) else []
+        a, b = (part[rows[list(side)]] for side in zip(*pairs)) if pairs else (part[:0], part[:0])
+        return pa.table({"a": a, "b": b})
+
+    sets = texts.join(members, "id").select("m", "text")
+    sets = sets.mapInArrow(with_sets, f"m {members.schema['m'].dataType.simpleString()}, shingles binary")
+    dealt = sets.select("m.cluster", "m.own", "m.part", "m.registers", "shingles", F.inline("m.meetings"))
+    return dealt.groupBy("cluster", "i", "j").applyInArrow(links, "a long, b long")
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` percent.
 
@@ -162,37 +226,19 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame
     keys = firsts.select("doc_id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     ties = keys.join(buckets, "key").filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    clusters = components(ties)
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").join(firsts.select(F.col("doc_id").alias("id"), "registers", *same_set), "id")
-    members = members.select("id", F.struct("component", "blocks", "registers", *same_set).alias("m"))
-
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column(2).to_pylist(), width)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "m", "shingles"])
-
-    texts = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"].alias("text")).join(members, "id").select("id", "m", "text")
-    sets = texts.mapInArrow(with_sets, f"id long, m {members.schema['m'].dataType.simpleString()}, shingles binary")
-    own = F.pmod(F.xxhash64("id"), F.col("m.blocks")).cast("int")
-    dealt = sets.select("id", F.col("m.component").alias("cluster"), own.alias("own"), "m.registers", "shingles", F.expr("explode(sequence(0, m.blocks - 1))").alias("other"))
-    dealt = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-
-    def links(group: pa.Table) -> pa.Table:
-        ids, own = group.column("id").to_numpy(), group.column("own").to_numpy()
-        found = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-        registers = np.stack([np.frombuffer(r, np.uint16) for r in group.column("registers").to_pylist()])
-        maybe = may_overlap(np.array([len(s) for s in found]), registers, percent / 100 - MARGIN)
-        if group.column("i")[0] != group.column("j")[0]:
-            maybe &= own[:, None] != own
-        np.fill_diagonal(maybe, False)
-        rows = np.flatnonzero(maybe.any(1))
-        pairs = spanning(confirmed([found[r] for r in rows], maybe[np.ix_(rows, rows)], percent)) if len(rows) else []
-        a, b = (ids[rows[list(side)]] for side in zip(*pairs)) if pairs else (ids[:0], ids[:0])
-        return pa.table({"a": a, "b": b})
-
-    linked = dealt.groupBy("cluster", "i", "j").applyInArrow(links, "a long, b long")
-    joined = components(linked).select(F.col("id").alias("first"), "component")
+    clusters = components(ties).withColumnRenamed("component", "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = clusters.join(sizes, "cluster").join(firsts.select(F.col("doc_id").alias("id"), "registers"), "id")
+    members = stored(members, "candidates")
+
+    texts = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"].alias("text"))
+    within = compared(texts, meet_in_blocks(members), width, percent)
+    parts = stored(components(within).select("id", F.col("component").alias("part")), "linked")
+    between = compared(texts, meet_across(members, parts), width, percent)
+    merged = components(between).select(F.col("id").alias("part"), "component")
+    joined = parts.join(merged, "part", "full").select(
+        F.coalesce("id", "part").alias("first"), F.coalesce("component", "part").alias("component")
+    )
     classes = classes.join(joined, "first", "left").select(*same_set, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketched.select("doc_id", *same_set).join(classes, same_set, "left").select(
