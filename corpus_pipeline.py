@@ -22,14 +22,15 @@ from payerlake.llm.tables import read_table, stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognizable language; fill in ``lang`` where it is missing."""
     found = identify_languages(docs).filter(F.col("lang_pred") != UNKNOWN)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("lang_pred").alias("_lang"))
+    found = found.select(F.col("doc_id").alias("_id"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_id"])
     joined = docs.join(found, docs["doc_id"] == found["_id"])
     return joined.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return docs.join(near_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near copies, and one of the rows that share an id."""
+    kept = docs.join(near_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
