@@ -1,8 +1,11 @@
 """Runnable jobs: each takes a session and the folder of landed tables.
 
 ``source_dir`` holds ``raw_patients``, ``raw_coverage``, ``raw_claims``,
-``raw_prior_auth``, ``run_log`` and ``role_lob_mapping`` as Parquet. Every
-job returns a lazy DataFrame; parameters have keyword defaults.
+``raw_prior_auth``, ``run_log`` and ``role_lob_mapping`` as Parquet.
+Parameters have keyword defaults. Jobs that load, stage, build or refresh
+tables write them under ``warehouse_root`` (by default a new folder) and return
+what they hold; on the same warehouse, a later run takes only what is new.
+Reports return lazy DataFrames and write nothing.
 """
 
 from __future__ import annotations
@@ -16,51 +19,75 @@ from pyspark.sql import functions as F
 
 from payerlake.plans import governance, history, incremental, marts, operations, quality, refresh, reports
 from payerlake.plans.context import FeedRun
-from payerlake.plans.feeds import CLAIMS
+from payerlake.plans.feeds import CLAIMS, SPECS
 from payerlake.plans.store import TableStore
-from payerlake.plans.warehouse import FACT, raw_documents
+from payerlake.plans.warehouse import FACT, HISTORY, PA_MART, PROVIDERS, merge_fact, quarantined_documents, raw_documents, staged
 from payerlake.session import run_folder
 from payerlake.sources.files import read_landed_files, read_lookup
 from payerlake.sources.landed import FEEDS, ROLE_MAP_SCHEMA, Landing
-from payerlake.sources.loader import load_feeds
 
 
 def _run(spark: SparkSession, source_dir: str) -> FeedRun:
     return FeedRun(spark, source_dir)
 
 
+def _store(spark: SparkSession, warehouse_root: str | None) -> TableStore:
+    return TableStore(spark, warehouse_root or run_folder(spark, "warehouse"))
+
+
+def _merged_fact(store: TableStore) -> DataFrame:
+    return store.merged(FACT, "claim_id").select(*marts.FACT_COLUMNS)
+
+
 # Loading and staging ---------------------------------------------------------
 
 
-def load_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """RAW rows of all four feeds after the load rules."""
-    run = _run(spark, source_dir)
-    return load_feeds(run.landing, FEEDS)
+def _loaded(store: TableStore, landed: dict[str, DataFrame], past_log: DataFrame | None = None) -> DataFrame:
+    refresh.load_landed(store, landed, past_log)
+    return reduce(DataFrame.unionByName, [raw_documents(store, f).select(F.lit(f).alias("feed"), "*") for f in FEEDS])
+
 
+def _stage(spark: SparkSession, source_dir: str, feed: str, warehouse_root: str | None) -> DataFrame:
+    """Load and stage one feed, quarantine documents without a key, and log both steps."""
+    landing, store = Landing(spark, source_dir), _store(spark, warehouse_root)
+    refresh.nightly_refresh(store, {feed: landing.feed(feed)}, landing.run_log(), only_feed=feed)
+    return staged(store, feed).select(*SPECS[feed].columns, "source_file", "loaded_at")
 
-def stage_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).staged("claims")
 
+def load_raw_feeds(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load the landed lines that are new, log each load, and return all raw documents."""
+    landing, store = Landing(spark, source_dir), _store(spark, warehouse_root)
+    return _loaded(store, {f: landing.feed(f) for f in FEEDS}, landing.run_log())
 
-def stage_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).staged("patients")
 
+def stage_claims(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "claims", warehouse_root)
 
-def stage_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).staged("coverage")
 
+def stage_patients(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "patients", warehouse_root)
 
-def stage_prior_auth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).staged("prior_auth")
 
+def stage_coverage(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "coverage", warehouse_root)
 
-def rebuild_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claims staging rebuilt without upsert (one row per valid document)."""
-    return _run(spark, source_dir).rebuilt("claims")
 
+def stage_prior_auth(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return _stage(spark, source_dir, "prior_auth", warehouse_root)
 
-def dead_letter_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).all_rejects().drop("loaded_at")
+
+def rebuild_staging(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """All four staging tables rebuilt without upsert (one row per valid document); returns claims."""
+    run, store = _run(spark, source_dir), _store(spark, warehouse_root)
+    return {f: store.append(f"rebuilt/{f}", run.rebuilt(f)) for f in FEEDS}["claims"]
+
+
+def dead_letter_rows(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load what is new and return the reject tables of all feeds."""
+    landing, store = Landing(spark, source_dir), _store(spark, warehouse_root)
+    refresh.load_landed(store, {f: landing.feed(f) for f in FEEDS}, landing.run_log())
+    rejects = reduce(DataFrame.unionByName, [quarantined_documents(store, f) for f in FEEDS])
+    return rejects.select("feed", "raw_data", "source_file", "rejection_reason", "rejected_at")
 
 
 def reject_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +126,8 @@ def audit_log_entries(
     spark: SparkSession, source_dir: str, run_by: str = "DATA_ENGINEER", warehouse: str = "TRANSFORM_WH"
 ) -> DataFrame:
     run = _run(spark, source_dir)
-    return operations.audit_log_entries(run, run.landing.run_log(), run_by, warehouse)
+    entries = operations.audit_log_entries(run, run.landing.run_log(), run_by, warehouse)
+    return _store(spark, None).append(refresh.RUN_LOG, entries)
 
 
 def source_freshness(spark: SparkSession, source_dir: str, now: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
@@ -113,8 +141,8 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # History ---------------------------------------------------------------------
 
 
-def snapshot_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).member_history
+def snapshot_members(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return _store(spark, warehouse_root).append(HISTORY, _run(spark, source_dir).member_history)
 
 
 def members_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
@@ -140,17 +168,20 @@ def claim_member_asof_join(spark: SparkSession, source_dir: str) -> DataFrame:
 # Marts -----------------------------------------------------------------------
 
 
-def build_dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).providers
+def build_dim_provider(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return _store(spark, warehouse_root).append(PROVIDERS, _run(spark, source_dir).providers)
 
 
-def build_fct_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _run(spark, source_dir).fact
+def build_fct_claims(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """The claims fact, merged into the stored one and parted by service month."""
+    store = _store(spark, warehouse_root)
+    merge_fact(store, _run(spark, source_dir).fact, max(store.versions(FACT), default=0) + 1)
+    return _merged_fact(store)
 
 
-def build_pa_metrics_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_pa_metrics_mart(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Prior-authorization metrics per line of business."""
-    return _run(spark, source_dir).pa_mart
+    return _store(spark, warehouse_root).append(PA_MART, _run(spark, source_dir).pa_mart)
 
 
 def _winning_claim_docs(run: FeedRun) -> DataFrame:
@@ -160,19 +191,22 @@ def _winning_claim_docs(run: FeedRun) -> DataFrame:
     return best.select("claim_id", F.col("_w.raw_data").alias("raw_data"))
 
 
-def build_claim_diagnosis_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.claim_diagnosis_fact(_winning_claim_docs(_run(spark, source_dir)))
+def build_claim_diagnosis_fact(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    fact = marts.claim_diagnosis_fact(_winning_claim_docs(_run(spark, source_dir)))
+    return _store(spark, warehouse_root).append("marts/fct_claim_diagnoses", fact)
 
 
-def build_dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.dim_diagnosis(marts.claim_diagnosis_rows(_run(spark, source_dir).raw("claims")))
+def build_dim_diagnosis(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    codes = marts.dim_diagnosis(marts.claim_diagnosis_rows(_run(spark, source_dir).raw("claims")))
+    return _store(spark, warehouse_root).append("marts/dim_diagnosis", codes)
 
 
-def refresh_fct_claims_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_fct_claims_incremental(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """The fact as high-water refreshes after each claims load leave it."""
-    run = _run(spark, source_dir)
+    run, store = _run(spark, source_dir), _store(spark, warehouse_root)
     taken = incremental.high_water_taken(run.valid("claims"))
-    return marts.fct_claims(taken, run.member_history, run.providers)
+    merge_fact(store, marts.fct_claims(taken, run.member_history, run.providers), max(store.versions(FACT), default=0) + 1)
+    return _merged_fact(store)
 
 
 def refresh_fct_claims_changed_keys(
@@ -186,11 +220,13 @@ def refresh_fct_claims_changed_keys(
     providers_before = marts.dim_provider(run.raw("claims").filter(F.col("loaded_at") <= until))
     stage_before = incremental.stage_as_of(valid_before, None)
     history_before = history.snapshot_members(patients_before)
-    fact_before = marts.fct_claims(stage_before, history_before, providers_before)
-    return incremental.refresh_changed_keys(
-        fact_before, stage_before, run.staged("claims"), history_before, run.member_history, providers_before,
-        run.providers,
+    store = _store(spark, None)
+    merge_fact(store, marts.fct_claims(stage_before, history_before, providers_before), 1)
+    changes = incremental.refresh_changed_keys(
+        stage_before, run.staged("claims"), history_before, run.member_history, providers_before, run.providers
     )
+    store.write(FACT, changes, 2, "service_date")
+    return _merged_fact(store)
 
 
 def high_water_missed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,9 +235,14 @@ def high_water_missed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cdc_propagate(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
-    """Claims inserted, updated or deleted in staging after ``cutoff``."""
-    run = _run(spark, source_dir)
-    changes = incremental.cdc_changes(run.valid("claims"), cutoff)
+    """Claims inserted, updated or deleted in staging after ``cutoff``, carried into the fact as it was then."""
+    run, store = _run(spark, source_dir), _store(spark, None)
+    before = incremental.stage_as_of(run.valid("claims"), cutoff)
+    merge_fact(store, marts.fct_claims(before, run.member_history, run.providers), 1)
+    changes = store.append("changes/claims", incremental.staging_changes(before, run.staged("claims")))
+    rows = marts.fct_claims(run.staged("claims"), run.member_history, run.providers)
+    store.write(FACT, changes.select("claim_id", "change_type").join(rows, "claim_id", "left"), 2, "service_date")
+    store.append("ops/consumed_claims", run.raw("claims").agg(F.max("loaded_at").alias("consumed_until")))
     return changes.select("claim_id", "change_type", "status", "service_date", "billed_amount", "paid_amount")
 
 
@@ -379,7 +420,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str, warehouse_root: str |
     ``warehouse_root`` holds the tables of earlier runs; by default it is a new folder.
     """
     landing = Landing(spark, source_dir)
-    store = TableStore(spark, warehouse_root or run_folder(spark, "warehouse"))
+    store = _store(spark, warehouse_root)
     return refresh.nightly_refresh(store, {f: landing.feed(f) for f in FEEDS}, landing.run_log())
 
 
@@ -406,10 +447,7 @@ def nightly_refresh_incremental(
 
 def load_landed_files(spark: SparkSession, landing_dir: str, warehouse_root: str) -> DataFrame:
     """Load the files under ``landing_dir/<feed>`` that are new; returns all raw documents."""
-    store = TableStore(spark, warehouse_root)
-    refresh.load_landed(store, {f: read_landed_files(spark, f"{landing_dir}/{f}") for f in FEEDS})
-    parts = [raw_documents(store, f).select(F.lit(f).alias("feed"), "*") for f in FEEDS]
-    return reduce(DataFrame.unionByName, parts)
+    return _loaded(TableStore(spark, warehouse_root), {f: read_landed_files(spark, f"{landing_dir}/{f}") for f in FEEDS})
 
 
 def publish_role_extracts(spark: SparkSession, source_dir: str, roles_csv: str, warehouse_root: str) -> DataFrame:

@@ -94,7 +94,6 @@ def staging_changes(before: DataFrame, after: DataFrame, extra: tuple[str, ...]
 
 
 def refresh_changed_keys(
-    fact: DataFrame,
     stage_before: DataFrame,
     stage_after: DataFrame,
     history_before: DataFrame,
@@ -102,12 +101,12 @@ def refresh_changed_keys(
     providers_before: DataFrame,
     providers_after: DataFrame,
 ) -> DataFrame:
-    """Replace the fact rows of every claim whose fact row can have changed.
+    """``change_type`` and new fact row of every claim whose fact row can have changed.
 
     A claim is affected when its staged values changed (its source file
     included: a document re-sent unchanged still becomes the claim's latest),
     or its member's open version or its provider's attributes changed. Only
-    affected claims are rebuilt; the rest of the fact is kept by an anti-join.
+    affected claims are rebuilt; the stored fact itself is not read.
     """
     changed = staging_changes(stage_before, stage_after, extra=("source_file",))
     member_cols = ["member_id", "plan_type", "line_of_business", "state"]
@@ -127,10 +126,9 @@ def refresh_changed_keys(
         .unionByName(stage_after.join(npis, "provider_npi", "left_semi"))
         .dropDuplicates(["claim_id"])
     )
-    rebuilt = marts.fct_claims(affected, history_after, providers_after)
-    removed = changed.filter(F.col("change_type") == "delete").select("claim_id")
-    kept = fact.join(rebuilt.select("claim_id"), "claim_id", "left_anti").join(removed, "claim_id", "left_anti")
-    return kept.unionByName(rebuilt)
+    rebuilt = marts.fct_claims(affected, history_after, providers_after).withColumn("change_type", F.lit("update"))
+    removed = changed.filter(F.col("change_type") == "delete").select("claim_id", "change_type")
+    return rebuilt.unionByName(removed, allowMissingColumns=True)
 
 
 def stage_as_of(valid_claims: DataFrame, until: dt.datetime | None) -> DataFrame:

@@ -43,8 +43,9 @@ def nightly_refresh(
     past_log: DataFrame | None = None,
     run_ts: dt.datetime | None = None,
     run_by: str = "SVC_LOADER",
+    only_feed: str | None = None,
 ) -> DataFrame:
-    """Run every step over the landed lines of the four feeds.
+    """Run every step over the landed lines of the four feeds, or load and stage ``only_feed``.
 
     Returns ``step_name, status, rows_loaded`` per step, in order; the rows
     are those that the step wrote. One log row per step is added to the run
@@ -54,13 +55,14 @@ def nightly_refresh(
     spark = store.spark
     run = max(store.versions(RUN_LOG), default=0) + 1
     run_ts = run_ts or dt.datetime.now()
+    feeds = (only_feed,) if only_feed else FEEDS
 
     def load() -> None:
-        for feed in FEEDS:
+        for feed in feeds:
             w.add_lines(store, feed, w.new_lines(store, feed, landed[feed]), run)
 
-    steps = {"load_raw_feeds": (load, [w.lines_table(f) for f in FEEDS])}
-    for feed in FEEDS:
+    steps = {"load_raw_feeds": (load, [w.lines_table(f) for f in feeds])}
+    for feed in feeds:
         steps[f"stage_{feed}"] = (lambda feed=feed: w.update_staging(store, feed, run), [w.staging_table(feed)])
     updates = {
         TEST_STEP: lambda: store.write(QUALITY, run_quality_tests({f: w.staged(store, f) for f in FEEDS}), run),
@@ -70,7 +72,8 @@ def nightly_refresh(
         "build_fct_claims": lambda: w.update_fact(store, run),
         "build_pa_metrics_mart": lambda: w.update_pa_mart(store, run),
     }
-    steps |= {name: (update, [{TEST_STEP: QUALITY, **MART_STEPS}[name]]) for name, update in updates.items()}
+    if not only_feed:
+        steps |= {name: (update, [{TEST_STEP: QUALITY, **MART_STEPS}[name]]) for name, update in updates.items()}
 
     results: list[tuple[str, str, int | None, int | None, str | None]] = []
     failed = 0
@@ -102,11 +105,13 @@ def nightly_refresh(
     return spark.createDataFrame([r[:3] for r in results], "step_name string, status string, rows_loaded bigint")
 
 
-def load_landed(store: TableStore, landed: dict[str, DataFrame], run_by: str = "SVC_LOADER") -> None:
+def load_landed(
+    store: TableStore, landed: dict[str, DataFrame], past_log: DataFrame | None = None, run_by: str = "SVC_LOADER"
+) -> None:
     """Take the landed files that are not stored yet, and log each load, FAILED for a refused one."""
     run = max(store.versions(RUN_LOG), default=0) + 1
     now, log = dt.datetime.now(), []
-    first = last_log_id(store.read(RUN_LOG)) + 1
+    first = last_log_id(past_log, store.read(RUN_LOG)) + 1
     for feed, lines in landed.items():
         w.add_lines(store, feed, w.new_lines(store, feed, lines), run)
         files = store.read(w.files_table(feed)).filter(F.col("_version") == run)

@@ -47,15 +47,17 @@ class TableStore:
             raise
         return {r.version: T.StructType.fromJson(json.loads(r.columns)) for r in rows}
 
-    def write(self, name: str, df: DataFrame, version: int) -> None:
-        """Write ``df`` as one version, in place of an earlier attempt at the same version."""
-        (
-            df.withColumn("_version", F.lit(version).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_version")
-            .parquet(self.path(name))
-        )
+    def write(self, name: str, df: DataFrame, version: int, month_of: str | None = None) -> None:
+        """Write ``df`` as one version, in place of an earlier attempt at the same version.
+
+        ``month_of`` names a date column by whose months the files are parted.
+        """
+        path = f"{self.path(name)}/_version={version}"
+        if month_of:
+            by_month = df.withColumn("_month", F.trunc(month_of, "MM")).hint("rebalance", "_month")
+            by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_month").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         known = self.versions(name)
         mark = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(df.schema.json()).alias("columns"))
         mark.coalesce(1).write.mode("append").parquet(self.path(f"_versions/{name}"))
@@ -72,7 +74,12 @@ class TableStore:
             return None
         columns = T.StructType([*versions[max(versions)].fields, T.StructField("_version", T.LongType())])
         rows = self.spark.read.schema(columns).parquet(self.path(name))
-        return rows.filter(F.col("_version") <= max(versions))
+        return rows.filter(F.col("_version") <= max(versions)).drop("_month")
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and read it back."""
+        self.write(name, df, max(self.versions(name), default=0) + 1)
+        return self.latest(name)
 
     def latest(self, name: str, before: int | None = None) -> DataFrame | None:
         """Rows of the newest version."""

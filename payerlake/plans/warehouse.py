@@ -3,8 +3,8 @@
 Each landed line is parsed once and stored with its typed fields. Which files
 count is decided on a small table of fingerprints, one row per file, load and
 version, which add up when the lines of a file or load come in several parts.
-The raw documents, the quarantined ones and the valid ones are the stored
-lines of the files that count.
+The raw and the valid documents are the stored lines of the files that count;
+those without a required key are also kept in a reject table for each feed.
 
 Lines may come in any order and a load may be cut anywhere: when a late line
 makes a load refused, its documents no longer count, files that were skipped
@@ -41,6 +41,10 @@ def files_table(feed: str) -> str:
     return f"landed_files/{feed}"
 
 
+def rejects_table(feed: str) -> str:
+    return f"rejects/{feed}"
+
+
 def staging_table(feed: str) -> str:
     return f"staging/{feed}"
 
@@ -53,6 +57,10 @@ def add_lines(store: TableStore, feed: str, landed: DataFrame, version: int) ->
     store.write(lines_table(feed), shred(checked, fields, spec.required, keep=("raw_data", *_FILE, "is_object")), version)
     added = store.read(lines_table(feed)).filter(F.col("_version") == version)
     store.write(files_table(feed), file_fingerprints(added, ~F.col("is_object")), version)
+    files = counted_files(store, feed)
+    if store.versions(files_table(feed), before=version):
+        files = files.join(moved_files(store, feed, version), _FILE, "left_semi")
+    store.write(rejects_table(feed), staging.rejected_documents(documents(store, feed, files), feed), version)
 
 
 def new_lines(store: TableStore, feed: str, landed: DataFrame) -> DataFrame:
@@ -66,6 +74,12 @@ def counted_files(store: TableStore, feed: str, before: int | None = None) -> Da
     return taken_files(add_fingerprints(store.read(files_table(feed), before)))
 
 
+def moved_files(store: TableStore, feed: str, before: int) -> DataFrame:
+    """Files whose content or standing differs from what it was before a version."""
+    both = counted_files(store, feed).unionByName(counted_files(store, feed, before))
+    return both.groupBy(*both.columns).count().filter("count = 1").select(*_FILE).distinct()
+
+
 def documents(store: TableStore, feed: str, files: DataFrame | None = None) -> DataFrame:
     """Stored documents of the files that count (or of ``files``), rejected ones included."""
     complete = list(store.versions(files_table(feed)))
@@ -79,7 +93,11 @@ def raw_documents(store: TableStore, feed: str) -> DataFrame:
 
 
 def quarantined_documents(store: TableStore, feed: str) -> DataFrame:
-    return staging.rejected_documents(documents(store, feed), feed).drop("rejected_at")
+    """The reject table's rows for files that count, each file as it was last written."""
+    rows, file = store.read(rejects_table(feed)), ["source_file", "loaded_at"]
+    newest = rows.groupBy(*file).agg(F.max("_version").alias("_version"))
+    counted = counted_files(store, feed).select("source_file", F.col("landed_at").alias("loaded_at"))
+    return rows.join(newest, [*file, "_version"], "left_semi").join(counted, file, "left_semi").drop("_version")
 
 
 def staged(store: TableStore, feed: str, before: int | None = None) -> DataFrame | None:
@@ -87,7 +105,9 @@ def staged(store: TableStore, feed: str, before: int | None = None) -> DataFrame
     return store.merged(staging_table(feed), SPECS[feed].key, before)
 
 
-def write_changes(store: TableStore, name: str, key: str, before: DataFrame | None, after: DataFrame, version: int) -> None:
+def write_changes(
+    store: TableStore, name: str, key: str, before: DataFrame | None, after: DataFrame, version: int, month_of: str | None = None
+) -> None:
     """Store the rows of ``after`` that are new or differ from ``before``, and the keys that are gone.
 
     Rows are compared in the columns that both have.
@@ -96,7 +116,12 @@ def write_changes(store: TableStore, name: str, key: str, before: DataFrame | No
         changes = after.withColumn("change_type", F.lit("insert"))
     else:
         changes = diff_by_key(before, after, key, [c for c in after.columns if c != key and c in before.columns])
-    store.write(name, changes, version)
+    store.write(name, changes, version, month_of)
+
+
+def merge_fact(store: TableStore, fact: DataFrame, version: int) -> None:
+    """Bring the stored claims fact to ``fact``, writing only rows that differ, parted by service month."""
+    write_changes(store, FACT, "claim_id", store.merged(FACT, "claim_id", version), fact, version, "service_date")
 
 
 def update_staging(store: TableStore, feed: str, version: int) -> None:
@@ -106,9 +131,7 @@ def update_staging(store: TableStore, feed: str, version: int) -> None:
     valid = staging.valid_documents(documents(store, feed))
     if not done:
         return write_changes(store, staging_table(feed), spec.key, None, staging.stage_documents(valid, spec), version)
-    both = counted_files(store, feed).unionByName(counted_files(store, feed, max(done) + 1))
-    moved = both.groupBy(*both.columns).count().filter("count = 1").select(*_FILE).distinct()
-    keys = documents(store, feed, moved).filter("rejection_reason IS NULL").select(spec.key).distinct()
+    keys = documents(store, feed, moved_files(store, feed, max(done) + 1)).filter("rejection_reason IS NULL").select(spec.key).distinct()
     after = staging.stage_documents(valid.join(keys, spec.key, "left_semi"), spec)
     before = staged(store, feed, version).join(keys, spec.key, "left_semi")
     write_changes(store, staging_table(feed), spec.key, before, after, version)
@@ -127,8 +150,7 @@ def update_providers(store: TableStore, version: int) -> None:
 
 def update_fact(store: TableStore, version: int) -> None:
     """Store the fact rows that are new or changed, be it by claim, member or provider."""
-    fact = marts.fct_claims(staged(store, "claims"), store.latest(HISTORY), store.latest(PROVIDERS))
-    write_changes(store, FACT, "claim_id", store.merged(FACT, "claim_id", version), fact, version)
+    merge_fact(store, marts.fct_claims(staged(store, "claims"), store.latest(HISTORY), store.latest(PROVIDERS)), version)
 
 
 def update_pa_mart(store: TableStore, version: int, patients: DataFrame | None = None) -> None:
