@@ -53,7 +53,8 @@ def nightly_refresh(
     is logged as FAILED and ends the run.
     """
     spark = store.spark
-    run = max(store.versions(RUN_LOG), default=0) + 1
+    # Single jobs may have written newer versions of a mart than the last run did.
+    run = max((v for table in (RUN_LOG, *MART_STEPS.values()) for v in store.versions(table)), default=0) + 1
     run_ts = run_ts or dt.datetime.now()
     feeds = (only_feed,) if only_feed else FEEDS
 
