@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of the rows that share an id."""
-    kept = docs.join(near_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(near_copies(docs, percent=80).filter("kept").select("doc_id"), "doc_id", "left_semi")
     return kept.dropDuplicates(["doc_id"]).select(docs.columns)
 
 

@@ -31,6 +31,14 @@ def test_stages_on_small_corpus(spark):
     assert packed.select("doc_id").distinct().count() == mixed.select("doc_id").distinct().count()
 
 
+def test_near_copies_go_from_four_fifths_on(spark):
+    words = prose(random.Random(5), 60).split()
+    # One other word changes 5 of 56 shingles: 51 of 61 are shared, 84 percent. Two leave 46 of 66, 70 percent.
+    one, two = [*words[:20], "other", *words[21:]], [*words[:30], "second", *words[31:45], "third", *words[46:]]
+    docs = documents(spark, [" ".join(x) for x in (words, one, two)])
+    assert {r["doc_id"] for r in cp.keep_one_of_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_empty_corpus(spark):
     docs = documents(spark, [])
     for _, stage in cp.STAGES:
