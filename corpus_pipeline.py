@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.llm.language import UNKNOWN, identify_languages
+from payerlake.llm.language import UNKNOWN, learned, lettered, predict
 from payerlake.llm.mixing import mix
 from payerlake.llm.near_copies import near_copies
 from payerlake.llm.packing import pack_documents
@@ -20,8 +20,14 @@ from payerlake.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language; fill in ``lang`` where it is missing."""
-    found = identify_languages(docs).filter(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a recognizable language; fill in ``lang`` where it is missing.
+
+    Without labelled documents to learn from, all texts with letters stay, and ``lang`` as it is.
+    """
+    model = learned(docs)
+    if model is None:
+        return docs.filter(lettered(docs["text"]))
+    found = predict(docs, model).filter(F.col("lang_pred") != UNKNOWN)
     found = found.select(F.col("doc_id").alias("_id"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_id"])
     joined = docs.join(found, docs["doc_id"] == found["_id"])
     return joined.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)

@@ -92,6 +92,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def lettered(text: Column) -> Column:
+    """Whether a text has letters, without which no language is told."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def learned(docs: DataFrame) -> Model | None:
+    """A model of the labelled documents outside the held-out quarter; None if there are none."""
+    texts, labels = training_sample(docs.filter(~held_out(docs["doc_id"])))
+    return fit(texts, labels) if texts else None
+
+
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id, lang_pred, score`` of each whole text, in any row order.
 
@@ -120,8 +131,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
                     langs[i], scores[i] = model.languages[best], min(max(float(value), 0.0), 1.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
-    lettered = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
-    texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"), lettered.alias("lettered"))
+    texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"), lettered(docs["text"]).alias("lettered"))
     return texts.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
@@ -130,6 +140,5 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id, text, lang``; returns ``doc_id, held_out, lang_pred, score``.
     """
-    texts, labels = training_sample(docs.filter(~held_out(docs["doc_id"])))
-    found = predict(docs, fit(texts, labels) if texts else None)
+    found = predict(docs, learned(docs))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -31,6 +31,11 @@ def test_stages_on_small_corpus(spark):
     assert packed.select("doc_id").distinct().count() == mixed.select("doc_id").distinct().count()
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    docs = documents(spark, ["some text", "?? 12", None, "more text"])
+    assert {r["doc_id"] for r in cp.keep_known_languages(spark, docs, "").collect()} == {0, 3}
+
+
 def test_near_copies_go_from_four_fifths_on(spark):
     words = prose(random.Random(5), 60).split()
     # One other word changes 5 of 56 shingles: 51 of 61 are shared, 84 percent. Two leave 46 of 66, 70 percent.
