@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
 A neighbour graph starts from exact neighbours within blocks of vectors on
-the same sides of random planes. Descent rounds join it with itself:
-neighbours of a node meet, and pairs closer than what either has replace it.
+the same sides of random planes. Each plane halves what the planes before it
+left together, so that crowded places are split as often as others. Descent
+rounds join the graph with itself: neighbours of a node meet, and pairs closer
+than what either has replace it, until hardly any edge changes.
 A query walks the graph from its own node, always on from the nearest nodes
 seen, until those have no unseen neighbours.
 """
@@ -20,7 +22,8 @@ from payerlake.llm.tables import dense, stored
 
 DEGREE = 20  # neighbours kept per node
 PLANTINGS, BLOCK, BLOCK_DEGREE = 8, 2048, 10  # blockings, vectors per block, neighbours kept from each
-ROUNDS, SAMPLE = 2, 12  # descent rounds; neighbours of each direction that meet at a node
+SAMPLE, FEW = 12, 0.01  # neighbours of each direction that meet at a node; share of new edges at which descent ends
+SAMPLED, PER_CELL = 1 << 22, 32  # numbers in all vectors that place the planes; vectors that place one
 BEAM = 200  # nearest nodes from which a query's search goes on
 VISIT = 4096  # nodes per partition that queries visit
 EDGE_TYPE = "src long, dst long, d float"
@@ -29,7 +32,7 @@ EDGE_TYPE = "src long, dst long, d float"
 def _closest(edges: DataFrame, degree: int) -> DataFrame:
     """The ``degree`` shortest distinct edges of each source."""
     order = Window.partitionBy("src").orderBy("d", "dst")
-    distinct = edges.repartition("src").groupBy("src", "dst").agg(F.min("d").alias("d"))
+    distinct = edges.repartition("src").groupBy("src", "dst").agg(F.min("d").alias("d"), F.min("turn").alias("turn"))
     return distinct.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= degree).drop("n")
 
 
@@ -37,17 +40,44 @@ def _squared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x**2).sum(-1)[..., :, None] + (y**2).sum(-1)[..., None, :] - 2 * x @ np.swapaxes(y, -1, -2), 0)
 
 
-def first_graph(nodes: DataFrame, width: int, n: int) -> DataFrame:
-    """Exact neighbours within blocks of nodes, over several random blockings."""
+def sampled_vectors(nodes: DataFrame, width: int, n: int) -> np.ndarray:
+    """Vectors of a random part of the nodes, few enough for one machine."""
+    wanted = min(max(SAMPLED // width, 1024), PER_CELL * max(n // BLOCK, 32))
+    drawn = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(1 << 30)) < int(wanted / max(n, 1) * (1 << 30))
+    return dense(nodes.filter(drawn).select("v").toArrow().column("v"), width)
+
+
+def halvings(along: np.ndarray) -> list[np.ndarray]:
+    """Where the planes of each level cut the cells that the levels before made, by their medians.
+
+    ``along`` has a row per sampled vector and a column per level. Cells that
+    few samples fall in are cut at the median of the cell they are part of.
+    """
+    cell, cuts, depth = np.zeros(len(along), "i8"), [], 0
+    for values in along.T:
+        order = np.lexsort([values, cell])
+        bounds = np.searchsorted(cell[order], np.arange((1 << depth) + 1))
+        cuts.append(values[order][np.minimum((bounds[:-1] + bounds[1:]) // 2, len(along) - 1)])
+        if len(along) >= PER_CELL << (depth + 1):
+            cell, depth = 2 * cell + (values > cuts[-1][cell]), depth + 1
+    return cuts
+
+
+def first_graph(nodes: DataFrame, sample: np.ndarray, n: int) -> DataFrame:
+    """Exact neighbours within blocks of nodes, over several random blockings that ``sample`` places."""
+    width = sample.shape[1]
     planes = np.random.default_rng(11).normal(size=(PLANTINGS, width, max(n // BLOCK, 1).bit_length()))
+    cuts = [halvings(sample @ plane[:, 1:]) for plane in planes]
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = dense(batch.column(1), width)
             for k, plane in enumerate(planes):
-                along = x @ plane
-                side = (along[:, 1:] > 0) @ (1 << np.arange(plane.shape[1] - 1))
-                columns = [pa.array(np.full(len(batch), k)), pa.array(side.astype("i8")), pa.array(along[:, 0]), batch.column(0), batch.column(1)]
+                along, side = x @ plane, np.zeros(len(batch), "i8")
+                for level, cut in enumerate(cuts[k]):
+                    depth = len(cut).bit_length() - 1
+                    side = 2 * side + (along[:, level + 1] > cut[side >> (level - depth)])
+                columns = [pa.array(np.full(len(batch), k)), pa.array(side), pa.array(along[:, 0]), batch.column(0), batch.column(1)]
                 yield pa.RecordBatch.from_arrays(columns, ["planting", "side", "along", "node", "v"])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +104,11 @@ def first_graph(nodes: DataFrame, width: int, n: int) -> DataFrame:
     placed = nodes.mapInArrow(sides, "planting long, side long, along double, node long, v array<float>")
     order = ["planting", "side", "along", "node"]
     placed = placed.repartitionByRange(-(-n * PLANTINGS // (4 * BLOCK)) or 1, *order).sortWithinPartitions(*order)
-    return _closest(placed.select("planting", "node", "v").mapInArrow(near, EDGE_TYPE), DEGREE)
+    return _closest(placed.select("planting", "node", "v").mapInArrow(near, EDGE_TYPE).withColumn("turn", F.lit(0)), DEGREE)
 
 
 def descend(edges: DataFrame, nodes: DataFrame, width: int, turn: int) -> DataFrame:
-    """One round: sampled neighbours of each node meet, and closer pairs become edges."""
+    """One round: sampled neighbours of each node meet, and closer pairs become edges of this ``turn``."""
 
     def sampled(pivot: str, other: str) -> DataFrame:
         order = Window.partitionBy(pivot).orderBy(F.xxhash64("src", "dst", F.lit(turn)))
@@ -94,7 +124,8 @@ def descend(edges: DataFrame, nodes: DataFrame, width: int, turn: int) -> DataFr
             for at in range(0, len(start), 500):
                 place = start[at : at + 500, None] + np.arange(size.max())
                 place[np.arange(size.max()) >= size[at : at + 500, None]] = -1
-                d = _squared(x[place], x[place])
+                near = x[place] - x[place[:, :1]]  # short vectors, whose distances don't drown in rounding
+                d = _squared(near, near)
                 a, b = np.broadcast_to(place[:, :, None], d.shape), np.broadcast_to(place[:, None], d.shape)
                 good = (a >= 0) & (b >= 0) & (a != b) & (d < np.append(far, 0)[a])
                 a, b, d = a[good], b[good], d[good]
@@ -103,7 +134,23 @@ def descend(edges: DataFrame, nodes: DataFrame, width: int, turn: int) -> DataFr
     far = edges.groupBy("src").agg(F.max("d").alias("far")).withColumnRenamed("src", "node")
     met = sampled("src", "dst").unionByName(sampled("dst", "src")).distinct()
     met = met.join(nodes.join(far, "node"), "node").repartition("pivot").sortWithinPartitions("pivot")
-    return _closest(edges.unionByName(met.select("pivot", "node", "far", "v").mapInArrow(meet, EDGE_TYPE).filter("src <> dst")), DEGREE)
+    new = met.select("pivot", "node", "far", "v").mapInArrow(meet, EDGE_TYPE).filter("src <> dst").withColumn("turn", F.lit(turn))
+    return _closest(edges.unionByName(new), DEGREE)
+
+
+def neighbour_graph(nodes: DataFrame, width: int, n: int) -> DataFrame:
+    """``src, dst, d``: the nearest nodes found for each node, after as many rounds as bring something."""
+    # Around their centre, vectors keep their distances in single precision.
+    sample = sampled_vectors(nodes, width, n)
+    centre = sample.mean(0) if len(sample) else np.zeros(width)
+    centred = F.zip_with("v", F.lit(centre), lambda x, c: F.coalesce(x, F.lit(0.0)) - c)
+    light = nodes.select("node", centred.cast("array<float>").alias("v"))
+    edges, turn, changed = stored(first_graph(light, sample - centre, n), "graph"), 0, 1.0
+    while changed > FEW:
+        turn += 1
+        edges = stored(descend(edges, light, width, turn), "graph")
+        changed = edges.agg(F.avg((F.col("turn") == turn).cast("double"))).first()[0] or 0.0
+    return edges
 
 
 def search(edges: DataFrame, nodes: DataFrame, starts: DataFrame, width: int, n: int) -> DataFrame:
@@ -167,10 +214,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     n, width = nodes.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(width or 1, 1)
     rows = stored(vectors.join(nodes, "v").select("id", "node"), "vector_copies")
-    light = nodes.select("node", F.col("v").cast("array<float>").alias("v"))
-    edges = stored(first_graph(light, width, n), "graph")
-    for turn in range(ROUNDS):
-        edges = stored(descend(edges, light, width, turn), "graph")
+    edges = neighbour_graph(nodes, width, n)
     queries = rows.filter(is_query).withColumnRenamed("id", "query_id")
     found = search(edges, nodes, queries.select("node").distinct(), width, n)
     best = Window.partitionBy("query").orderBy("d", "node")

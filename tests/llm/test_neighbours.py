@@ -46,3 +46,15 @@ def test_recall_and_copies(spark, monkeypatch):
 def test_few_and_no_rows(spark):
     assert find(spark, [(0, [0.0, 3.0]), (1, [4.0, 0.0]), (2, [0.0, 3.0])], 10, 5) == {0: [(0.0, 2), (5.0, 1)]}
     assert find(spark, [(5, [1.0])], 10, 5) == {} and find(spark, [], 10, 5) == {}
+
+
+def test_graph_finds_neighbours_in_a_crowded_place(spark, monkeypatch):
+    monkeypatch.setattr(nn, "BLOCK", 64)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4000, 16)) * 2 + 20
+    x[::3] = x[1] + rng.normal(size=(len(x[::3]), 16)) * 0.05
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, v array<double>")
+    edges = nn.neighbour_graph(nodes, 16, len(x)).filter("src % 40 = 0")
+    near = {r["src"]: set(r["near"]) for r in edges.groupBy("src").agg(F.collect_set("dst").alias("near")).collect()}
+    hits = [len(near[q] & set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11].tolist())) / 10 for q in range(0, len(x), 40)]
+    assert np.mean(hits) >= 0.98
