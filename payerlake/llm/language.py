@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-SAMPLE = 400  # labelled texts per language that a model is fitted on
-LANGUAGES = 200  # most languages of a model; the most frequent ones
-LANDMARKS = 64  # of them, per language
+SAMPLE, ALL_SAMPLES = 400, 80_000  # most labelled texts per language, and in all, that a model is fitted on
+LANDMARKS, ALL_LANDMARKS = 64, 12_800  # of them, likewise
 RIDGE = 1e-2
 BATCH = 256  # texts scored by one product
 
@@ -40,11 +39,17 @@ class Model:
     weights: np.ndarray  # one row per n-gram, one column per language
 
 
+def share(most: int, total: int, languages: int) -> int:
+    """Texts that each language gets: fewer when there are many, but never none."""
+    return max(min(most, total // max(languages, 1)), 1)
+
+
 def fit(texts: list[np.ndarray], labels: list[str]) -> Model:
     """Fit on the distinct n-grams of labelled texts; the first texts of each language are landmarks."""
     languages = sorted(set(labels))
     y = np.array([languages.index(x) for x in labels])
-    marks = np.concatenate([np.flatnonzero(y == k)[:LANDMARKS] for k in range(len(languages))])
+    each = share(LANDMARKS, ALL_LANDMARKS, len(languages))
+    marks = np.concatenate([np.flatnonzero(y == k)[:each] for k in range(len(languages))])
     vocabulary = np.unique(np.concatenate([texts[i] for i in marks]))
 
     def presence(rows: np.ndarray) -> np.ndarray:
@@ -66,14 +71,14 @@ def fit(texts: list[np.ndarray], labels: list[str]) -> Model:
 
 
 def training_sample(docs: DataFrame) -> tuple[list[np.ndarray], list[str]]:
-    """Distinct n-grams and languages of at most SAMPLE texts of each of LANGUAGES languages.
+    """Distinct n-grams and languages of at most SAMPLE texts of each language; fewer if there are many languages.
 
     Only these bounded lists of numbers reach the driver, not the texts.
     """
     labelled = docs.filter(docs["lang"].isNotNull() & docs["text"].rlike(r"\p{L}")).select("doc_id", "lang")
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    each = share(SAMPLE, ALL_SAMPLES, docs.agg(F.countDistinct("lang")).first()[0])
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.join(common, "lang", "left_semi").withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= SAMPLE)
+    chosen = labelled.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= each)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,7 @@
 
 import random
 
-from payerlake.llm.language import identify_languages
+from payerlake.llm.language import identify_languages, training_sample
 from samples import documents, prose
 
 SOUNDS = {"aa": "the and ing wh ea th", "bb": "sch ein ung der ich ü", "cc": "eau que les é oi un"}
@@ -26,3 +26,9 @@ def test_held_out_accuracy_and_odd_texts(spark):
 def test_nothing_to_learn_from(spark):
     assert {r["lang_pred"] for r in identify_languages(documents(spark, ["some text", None])).collect()} == {"und"}
     assert identify_languages(documents(spark, [])).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    langs = [f"l{i:03}" for i in range(230)]
+    texts, labels = training_sample(documents(spark, [f"text {x}" for x in langs], langs))
+    assert len(texts) == 230 and sorted(labels) == langs
