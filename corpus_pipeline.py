@@ -7,7 +7,7 @@ their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.llm.language import UNKNOWN, learned, lettered, predict
@@ -19,6 +19,11 @@ from payerlake.llm.secret_scan import redact, scan_secrets
 from payerlake.llm.tables import read_table, stored
 
 
+def row_key() -> Column:
+    """A number for a document by which only real copies are alike; ids can be missing or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognizable language; fill in ``lang`` where it is missing.
 
@@ -27,16 +32,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learned(docs)
     if model is None:
         return docs.filter(lettered(docs["text"]))
-    found = predict(docs, model).filter(F.col("lang_pred") != UNKNOWN)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_id"])
-    joined = docs.join(found, docs["doc_id"] == found["_id"])
+    found = predict(docs.select(row_key().alias("doc_id"), "text"), model).filter(F.col("lang_pred") != UNKNOWN)
+    found = found.select(F.col("doc_id").alias("_key"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_key"])
+    joined = docs.withColumn("_key", row_key()).join(found, "_key")
     return joined.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one of the rows that share an id."""
-    kept = docs.join(near_copies(docs, percent=80).filter("kept").select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies."""
+    keyed = docs.withColumn("_key", row_key())
+    groups = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").join(keyed.select("_key", "doc_id"), "_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "doc_id", "text"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +57,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some twice, so that sources have their target weights."""
-    return mix(docs)
+    keyed = docs.select(row_key().alias("doc_id"), F.col("doc_id").alias("_id"), *[c for c in docs.columns if c != "doc_id"])
+    return mix(keyed).drop("doc_id").withColumnRenamed("_id", "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

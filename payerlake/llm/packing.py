@@ -196,4 +196,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
         return pdf.assign(sequence_id=(pdf["group"].to_numpy("i8") << 32) + sequence, offset=offset).drop(columns="group")
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("long"))
-    return dealt.groupBy("group").applyInPandas(packed, f"{PIECE_TYPE}, sequence_id long, offset long")
+    # A missing id would turn the others of its group into rounded floating-point numbers.
+    dealt = dealt.withColumn("missing", F.col("doc_id").isNull()).fillna(0, ["doc_id"])
+    placed = dealt.groupBy("group").applyInPandas(packed, f"{PIECE_TYPE}, missing boolean, sequence_id long, offset long")
+    return placed.withColumn("doc_id", F.when(~F.col("missing"), F.col("doc_id"))).drop("missing")

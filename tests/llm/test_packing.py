@@ -56,5 +56,10 @@ def test_bin_completion_beats_best_fit():
     assert len(pack(lengths, 10, effort=50)) == 4
 
 
+def test_large_ids_beside_a_missing_one(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "some text"), (None, "other")], "doc_id long, text string")
+    assert {r["doc_id"] for r in pack_documents(docs, FILE).collect()} == {2**60 + 1, None}
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), FILE).count() == 0

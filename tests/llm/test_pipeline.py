@@ -44,6 +44,23 @@ def test_near_copies_go_from_four_fifths_on(spark):
     assert {r["doc_id"] for r in cp.keep_one_of_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 40) for _ in range(12)]
+    docs = documents(spark, [*texts, texts[5]], langs=["xx"] * 13)
+    # Ids 8 and 9 are missing, 10 and 11 are shared; the last document is a copy of the sixth.
+    docs = docs.withColumn("doc_id", F.expr("CASE WHEN doc_id IN (8, 9) THEN NULL WHEN doc_id = 11 THEN 10 ELSE doc_id END"))
+    known = cp.keep_known_languages(spark, docs, "")
+    assert known.count() == 13
+    single = cp.keep_one_of_near_copies(spark, known, "").collect()
+    assert sorted(r["text"] for r in single) == sorted(texts)
+    assert [r["doc_id"] for r in single if r["text"] == texts[5]] == [5]
+    clean = cp.redact_secrets(spark, spark.createDataFrame(single, known.schema), "")
+    assert sorted(r["text"] for r in clean.collect()) == sorted(texts)
+    mixed = [r["text"] for r in cp.mix_sources(spark, clean, "").collect()]
+    assert set(mixed) == set(texts) and max(map(mixed.count, texts)) <= 2
+
+
 def test_empty_corpus(spark):
     docs = documents(spark, [])
     for _, stage in cp.STAGES:
