@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.llm.chat import format_chats, read_chats
+from payerlake.llm.digests import joined_digests
+from payerlake.llm.jaccard_join import similar_documents
 from payerlake.llm.language import identify_languages
 from payerlake.llm.mixing import plan_mix
 from payerlake.llm.near_copies import near_copies
@@ -20,9 +22,10 @@ from payerlake.llm.neighbours import nearest_neighbours
 from payerlake.llm.packing import pack_documents
 from payerlake.llm.repeats import remove_repeats
 from payerlake.llm.secret_scan import RULES, scan_secrets
-from payerlake.llm.tables import read_table
+from payerlake.llm.tables import read_table, stored
 from payerlake.llm.token_counts import token_counts
 from payerlake.llm.top_products import top_products
+from payerlake.llm.turn_repair import repair_conversations
 
 
 def tokenizer_path(name: str) -> str:
@@ -121,3 +124,29 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 percent or more."""
     return near_copies(read_table(spark, folder, "documents"))
+
+
+def repaired_conversations(turns: DataFrame, stretch_rows: int = 512) -> DataFrame:
+    """What is wrong with each conversation, the edits that repair it, and a digest of the result."""
+    found = stored(repair_conversations(turns, stretch_rows), "repairs")
+    counts = ["n_blank", "n_duplicate", "n_truncated", "n_illegal", "cost"]
+    audits = F.sort_array(F.collect_list(F.struct("stretch", "audit")))
+    totals = found.groupBy("conv_id").agg(*[F.sum(c).alias(c) for c in counts], F.array_join(F.transform(audits, lambda a: a["audit"]), "").alias("audit"))
+    seen = turns.groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
+
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    pieces = found.filter(F.size("turns") > 0).select(F.col("conv_id").alias("key"), F.col("stretch").alias("place"), said.alias("piece"), "whole")
+    digests = pieces.filter("whole").select("key", F.sha2("piece", 256).alias("sha256"))
+    digests = digests.unionByName(joined_digests(pieces.filter("NOT whole"), "\n")).withColumnRenamed("key", "conv_id")
+    return totals.join(seen, "conv_id").join(digests, "conv_id", "left").select(
+        "conv_id",
+        F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
+        *[F.col(c).alias(c.removeprefix("n_")) for c in counts],
+        "audit",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 90 percent or more."""
+    return similar_documents(read_table(spark, folder, "documents"))
