@@ -9,7 +9,8 @@ be compared, and no similar pair is missed.
 
 Sets that share signatures are mostly alike as a group. They are first compared
 in small blocks of neighbours. Then only blocks that still hold apart members
-of one signature meet.
+of one signature meet: first with counts of each set's elements in 256 classes,
+which differ no more than the sets do, and then with the sets that may be alike.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.llm.components import components
@@ -61,24 +62,26 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """``doc_id, mark, n_shingles, digest, signatures`` of every text."""
+def describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id, mark, n_shingles, digest`` of every text."""
+    for batch in batches:
+        sets = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in word_sets(batch.column(1).to_pylist(), width)]
+        sizes, digests = pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), sizes, digests], ["doc_id", "mark", "n_shingles", "digest"])
+
+
+def sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """``row, signature``: all signatures of every text that has words."""
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            sizes, digests, keys = [], [], []
-            for found in word_sets(part.column(1).to_pylist(), width):
-                sizes.append(len(found))
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                keys.append(signatures(found, percent).view(np.int64) if len(found) else [])
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "mark", "n_shingles", "digest", "signatures"],
-            )
+            found = [signatures(s, percent) if len(s) else s for s in word_sets(part.column(1).to_pylist(), width)]
+            rows = np.repeat(part.column(0).to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(found).view(np.int64))], ["row", "signature"])
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Number blocks of neighbouring rows, and link similar sets within each."""
+    """Number blocks of neighbouring rows, link similar sets within each, and count elements by class."""
     block = TaskContext.get().partitionId() << 32
     nodes, sets = [], []
 
@@ -88,7 +91,9 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], width: int, percent: i
         for parent, child in spanning(confirmed(sets, ~np.eye(len(sets), dtype=bool), percent)):
             linked_to[child] = parent
         links = column.take(pa.array(linked_to, mask=linked_to < 0))
-        return pa.RecordBatch.from_arrays([column, pa.array([block] * len(sets), pa.int64()), links], ["node", "block", "linked_to"])
+        counts = [np.bincount((s & np.uint64(255)).astype(int), minlength=256).clip(max=255).astype(np.uint8).tobytes() for s in sets]
+        sizes, blocks = pa.array([len(s) for s in sets], pa.int64()), pa.array([block] * len(sets), pa.int64())
+        return pa.RecordBatch.from_arrays([column, blocks, links, sizes, pa.array(counts, pa.binary())], ["node", "block", "linked_to", "size", "counts"])
 
     for batch in batches:
         for i, found in enumerate(word_sets(batch.column(1).to_pylist(), width)):
@@ -101,20 +106,34 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], width: int, percent: i
         yield compared()
 
 
+def _apart(group: pa.Table) -> np.ndarray:
+    """Pairs of rows from different blocks and components."""
+    parts, own = np.array([repr(c) for c in group.column("component").to_pylist()]), group.column("block").to_numpy()
+    return (parts[:, None] != parts) & (own[:, None] != own)
+
+
+def may_be_similar(group: pa.Table, percent: int) -> pa.Table:
+    """Rows of two blocks whose element counts are close enough to those of another row."""
+    counts = np.stack([np.frombuffer(c, np.uint8) for c in group.column("counts").to_pylist()]).astype(np.int16)
+    sizes = group.column("size").to_numpy()
+    differ = np.array([np.abs(counts - c).sum(1) for c in counts])
+    maybe = _apart(group) & (differ * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent))
+    return group.filter(pa.array(maybe.any(1))).select(["i", "j", "node", "block", "component"])
+
+
 def compare_blocks(group: pa.Table, percent: int) -> pa.Table:
     """Links between components, from sets of two blocks that meet."""
     sets = [np.frombuffer(s, np.uint64) for s in group.column("elements").to_pylist()]
     labels = group.column("component").combine_chunks()
-    parts = np.array([repr(c) for c in labels.to_pylist()])
-    own = group.column("block").to_numpy()
-    pairs = spanning(confirmed(sets, (parts[:, None] != parts) & (own[:, None] != own), percent))
+    pairs = spanning(confirmed(sets, _apart(group), percent))
     return pa.table({side: labels.take(pa.array([p[k] for p in pairs], pa.int64())) for k, side in enumerate(("a", "b"))})
 
 
 def to_elements(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``node`` with its set instead of its text."""
     for batch in batches:
-        sets = [s.tobytes() for s in word_sets(batch.column(3).to_pylist(), width)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())], ["node", "block", "component", "elements"])
+        sets = [s.tobytes() for s in word_sets(batch.column(1).to_pylist(), width)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "elements"])
 
 
 def open_meetings(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,43 +162,53 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     is never a component's if another one is there.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text")).withColumn("mark", F.xxhash64("text"))
-    described = stored(docs.mapInArrow(
-        partial(describe, width=width, percent=percent), "doc_id long, mark long, n_shingles long, digest binary, signatures array<long>"
-    ), "described_sets")
+    described = stored(docs.mapInArrow(partial(describe, width=width), "doc_id long, mark long, n_shingles long, digest binary"), "described_sets")
     full = described.filter("n_shingles > 0")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("first"), "mark")).alias("f")
     classes = stored(full.groupBy("digest").agg(first).select(F.struct("f.*", "digest").alias("node")), "set_classes")
 
-    # One row of each class stands for it.
-    row = [F.coalesce("doc_id", F.lit(-1)).alias("row"), "mark"]
-    node_row = [F.coalesce("node.first", F.lit(-1)).alias("row"), F.col("node.mark").alias("mark")]
-    one = full.select(*row, "digest", "signatures").join(classes.select("node", *node_row, "node.digest"), ["digest", "row", "mark"])
-    keys = one.select("node", F.explode("signatures").alias("signature"))
-    several = stored(keys.groupBy("signature").agg(F.count_distinct("node").alias("n")).filter("n > 1").select("signature"), "shared_signatures")
-    shared = stored(keys.join(several, "signature").distinct(), "candidates")
-    places = shared.groupBy("node").agg(F.min("signature").alias("place"))
-    texts = stored(docs.select(*row, "text").join(places.select("node", "place", *node_row), ["row", "mark"]).select("node", "text", "place"), "candidate_texts")
+    row = F.coalesce("doc_id", F.lit(-1)).alias("row")
+    signed = docs.select(row, "text").mapInArrow(partial(sign, width=width, percent=percent), "row long, signature long")
+    holders = F.count("*").over(Window.partitionBy("signature"))
+    signed = stored(signed.withColumn("n", holders).filter("n > 1").drop("n"), "shared_signatures")
+    nodes = full.select(row, "digest").join(signed.select("row").distinct(), "row").join(classes.select("node", "node.digest"), "digest")
+    shared = stored(signed.join(nodes.select("row", "node"), "row").select("signature", "node").distinct(), "candidates")
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        keys = [F.coalesce("node.first", F.lit(-1)).alias("row"), F.col("node.mark").alias("mark")]
+        return docs.select(row, "mark", "text").join(chosen.select("*", *keys), ["row", "mark"]).drop("row", "mark")
+
+    mixed_groups = shared.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a <> b").select("signature")
+    places = shared.join(mixed_groups, "signature", "left_semi").groupBy("node").agg(F.min("signature").alias("place"))
+    texts = texts_of(places)
     near = texts.repartitionByRange("place", "node").sortWithinPartitions("place", "node").select("node", "text")
     blocks = stored(near.mapInArrow(
-        partial(compare_neighbours, width=width, percent=percent), f"node {NODE}, block long, linked_to {NODE}"
+        partial(compare_neighbours, width=width, percent=percent), f"node {NODE}, block long, linked_to {NODE}, size long, counts binary"
     ), "compared_blocks")
     inner = components(blocks.filter("linked_to IS NOT NULL").select(F.col("node").alias("a"), F.col("linked_to").alias("b")))
-    labels = blocks.join(inner.withColumnRenamed("id", "node"), "node", "left").select("node", "block", F.coalesce("component", "node").alias("component"))
+    labels = blocks.join(inner.withColumnRenamed("id", "node"), "node", "left").select(
+        "node", "block", F.coalesce("component", "node").alias("component"), "size", "counts"
+    )
     labels = stored(labels, "block_components")
 
-    pairs, nodes = open_meetings(shared.join(labels, "node"))
-    sets = texts.join(nodes, "node").select("node", "block", "component", "text")
-    sets = sets.mapInArrow(partial(to_elements, width=width), f"node {NODE}, block long, component {NODE}, elements binary")
+    pairs, nodes = open_meetings(shared.join(labels.select("node", "component", "block"), "node"))
     sides = pairs.select("i", "j", F.explode(F.array("i", "j")).alias("block"))
 
+    def near_enough(group: pa.Table) -> pa.Table:
+        return may_be_similar(group, percent)
+
+    met = labels.join(nodes.select("node"), "node").join(sides, "block").groupBy("i", "j")
+    met = stored(met.applyInArrow(near_enough, f"i long, j long, node {NODE}, block long, component {NODE}"), "likely_members")
+    sets = texts_of(met.select("node").distinct()).select("node", "text").mapInArrow(partial(to_elements, width=width), f"node {NODE}, elements binary")
+
     def compare(group: pa.Table) -> pa.Table:
         return compare_blocks(group, percent)
 
-    links = sets.join(sides, "block").groupBy("i", "j").applyInArrow(compare, f"a {NODE}, b {NODE}")
+    links = met.join(sets, "node").groupBy("i", "j").applyInArrow(compare, f"a {NODE}, b {NODE}")
     outer = components(links).select(F.col("id").alias("component"), F.col("component").alias("outer"))
 
     final = labels.join(outer, "component", "left").select("node", F.coalesce("outer", "component").alias("component"))
     final = final.select(F.col("node.digest").alias("digest"), F.col("component.first").alias("linked")).distinct()
-    alone = classes.select(F.col("node.digest").alias("digest"), F.col("node.first").alias("own"))
-    ids = alone.join(final, "digest", "left").select("digest", F.coalesce("linked", "own").alias("component_id"))
+    own = classes.select(F.col("node.digest").alias("digest"), F.col("node.first").alias("own"))
+    ids = own.join(final, "digest", "left").select("digest", F.coalesce("linked", "own").alias("component_id"))
     return described.join(ids, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
