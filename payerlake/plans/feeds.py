@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from payerlake.operators.shred import RULE_TYPES, Field
+from payerlake.sources.landed import FEEDS
 
 
 @dataclass(frozen=True)
@@ -109,14 +110,22 @@ PRIOR_AUTH = FeedSpec(
     ),
 )
 
+# Notices that withdraw claims.
+DELETIONS = FeedSpec(
+    feed="claim_deletions",
+    key="claim_id",
+    required=("claim_id",),
+    fields=(Field("claim_id", "$.claim_id"), Field("reason", "$.reason")),
+)
+
 # Prior-authorization columns a later document may change; the rest keep the
 # values of the request as first received.
 PA_DECISION_COLUMNS = ("member_id", "status", "decision_date", "decision_days", "denial_reason", "appeal_outcome")
 
-SPECS = {s.feed: s for s in (PATIENTS, COVERAGE, CLAIMS, PRIOR_AUTH)}
+SPECS = {s.feed: s for s in (PATIENTS, COVERAGE, CLAIMS, PRIOR_AUTH, DELETIONS)}
 
 # Top-level document fields that no staging job reads but every feed may carry.
 COMMON_KEYS = ("resourceType", "id", "meta", "name", "procedure")
 
 # Names of the reject table of each feed.
-REJECT_TABLES = {f: f"{f}_errors" for f in SPECS}
+REJECT_TABLES = {f: f"{f}_errors" for f in FEEDS}

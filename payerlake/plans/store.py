@@ -8,8 +8,12 @@ count, and finding the newest one reads no data.
 
 A table is read in one of three ways: all its versions (``read``), the newest
 one (``latest``), or, for tables that store changed rows only, the newest row
-of each key (``merged``). A store remembers the versions it has seen, so open
-a new one to see what another process wrote since.
+of each key (``merged``). For the last way, ``compact`` writes all rows as they
+are after a version in one place, from where later changes go on, so that
+reading doesn't take longer with every version. A compacted table counts once
+its mark is written, and no longer when a version it contains is written again.
+A store remembers the versions it has seen, so open a new one to see what
+another process wrote since.
 """
 
 from __future__ import annotations
@@ -26,42 +30,54 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seen: dict[str, dict[int, T.StructType]] = {}
+        self._seen: dict[str, dict[tuple[int, bool], tuple[int, T.StructType]]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def versions(self, name: str, before: int | None = None) -> dict[int, T.StructType]:
         """Complete versions of a table, oldest first, with their columns."""
-        if name not in self._seen:
-            self._seen[name] = self._stored_versions(name)
-        found = self._seen[name]
+        found = {v: columns for (v, compacted), (_, columns) in self._marks(name).items() if not compacted}
         return {v: found[v] for v in sorted(found) if before is None or v < before}
 
-    def _stored_versions(self, name: str) -> dict[int, T.StructType]:
+    def _marks(self, name: str) -> dict[tuple[int, bool], tuple[int, T.StructType]]:
+        """Versions, and compacted tables by the last version in them, with the number of their newest mark."""
+        if name not in self._seen:
+            self._seen[name] = self._stored_marks(name)
+        return self._seen[name]
+
+    def _stored_marks(self, name: str) -> dict[tuple[int, bool], tuple[int, T.StructType]]:
         try:
-            rows = self.spark.read.schema("version long, columns string").parquet(self.path(f"_versions/{name}")).collect()
+            rows = self.spark.read.schema("version long, compacted boolean, mark long, columns string").parquet(self.path(f"_versions/{name}")).collect()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return {}
             raise
-        return {r.version: T.StructType.fromJson(json.loads(r.columns)) for r in rows}
+        found = sorted((r.mark or 0, r.version, bool(r.compacted), r.columns) for r in rows)
+        return {(version, compacted): (mark, T.StructType.fromJson(json.loads(columns))) for mark, version, compacted, columns in found}
+
+    def _set_mark(self, name: str, version: int, compacted: bool, columns: T.StructType) -> None:
+        known = self._marks(name)
+        number = max((mark for mark, _ in known.values()), default=0) + 1
+        row = [F.lit(version).cast("long").alias("version"), F.lit(compacted).alias("compacted"), F.lit(number).cast("long").alias("mark")]
+        mark = self.spark.range(1).select(*row, F.lit(columns.json()).alias("columns"))
+        mark.coalesce(1).write.mode("append").parquet(self.path(f"_versions/{name}"))
+        self._seen[name] = known | {(version, compacted): (number, columns)}
 
     def write(self, name: str, df: DataFrame, version: int, month_of: str | None = None) -> None:
         """Write ``df`` as one version, in place of an earlier attempt at the same version.
 
         ``month_of`` names a date column by whose months the files are parted.
         """
-        path = f"{self.path(name)}/_version={version}"
+        self._write(df, f"{self.path(name)}/_version={version}", month_of)
+        self._set_mark(name, version, False, df.schema)
+
+    def _write(self, df: DataFrame, path: str, month_of: str | None) -> None:
         if month_of:
             by_month = df.withColumn("_month", F.trunc(month_of, "MM")).hint("rebalance", "_month")
             by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_month").parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
-        known = self.versions(name)
-        mark = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(df.schema.json()).alias("columns"))
-        mark.coalesce(1).write.mode("append").parquet(self.path(f"_versions/{name}"))
-        self._seen[name] = known | {version: df.schema}
 
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
         """Rows of all complete versions with their ``_version``; None when there is none.
@@ -74,7 +90,7 @@ class TableStore:
             return None
         columns = T.StructType([*versions[max(versions)].fields, T.StructField("_version", T.LongType())])
         rows = self.spark.read.schema(columns).parquet(self.path(name))
-        return rows.filter(F.col("_version") <= max(versions)).drop("_month")
+        return rows.filter(F.col("_version").isin(list(versions))).drop("_month")
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and read it back."""
@@ -86,12 +102,33 @@ class TableStore:
         rows = self.read(name, before)
         return None if rows is None else rows.filter(F.col("_version") == max(self.versions(name, before))).drop("_version")
 
+    def _compacted(self, name: str, before: int | None = None) -> int | None:
+        """The last version in the newest compacted table that still holds."""
+        marks = self._marks(name)
+        for base in sorted((v for v, compacted in marks if compacted and (before is None or v < before)), reverse=True):
+            if all(mark < marks[base, True][0] for (v, compacted), (mark, _) in marks.items() if not compacted and v <= base):
+                return base
+        return None
+
     def merged(self, name: str, key: str, before: int | None = None) -> DataFrame | None:
         """The newest row of each key in a table of changes, without deleted keys."""
         rows = self.read(name, before)
         if rows is None:
             return None
+        base = self._compacted(name, before)
+        if base is not None:
+            whole = self.spark.read.schema(rows.drop("_version").schema).parquet(f"{self.path('_compacted')}/{name}/{base}")
+            rows = rows.filter(F.col("_version") > base).unionByName(whole.withColumn("_version", F.lit(base).cast("long")))
         values = [c for c in rows.columns if c not in (key, "_version")]
         newest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
         current = newest.filter("_row.change_type <> 'delete'")
         return current.select(key, *[F.col("_row")[c].alias(c) for c in values if c != "change_type"])
+
+    def compact(self, name: str, key: str, chain: int = 0, month_of: str | None = None) -> None:
+        """Write a table of changes whole if more than ``chain`` versions were added since this was last done."""
+        base = self._compacted(name)
+        later = [v for v in self.versions(name) if base is None or v > base]
+        if len(later) > chain:
+            rows = self.merged(name, key).withColumn("change_type", F.lit("insert"))
+            self._write(rows, f"{self.path('_compacted')}/{name}/{max(later)}", month_of)
+            self._set_mark(name, max(later), True, rows.schema)

@@ -31,6 +31,7 @@ PROVIDERS = "marts/dim_provider"
 FACT = "marts/fct_claims"
 PA_MART = "marts/pa_metrics_mart"
 _FILE = ["source_file", "landed_at"]
+CHAIN = 16  # versions of changes that readers of a table have to merge, at most
 
 
 def lines_table(feed: str) -> str:
@@ -80,9 +81,12 @@ def moved_files(store: TableStore, feed: str, before: int) -> DataFrame:
     return both.groupBy(*both.columns).count().filter("count = 1").select(*_FILE).distinct()
 
 
-def documents(store: TableStore, feed: str, files: DataFrame | None = None) -> DataFrame:
-    """Stored documents of the files that count (or of ``files``), rejected ones included."""
-    complete = list(store.versions(files_table(feed)))
+def documents(store: TableStore, feed: str, files: DataFrame | None = None, version: int | None = None) -> DataFrame:
+    """Stored documents of the files that count (or of ``files``), rejected ones included.
+
+    ``version`` reads only the lines that one version added.
+    """
+    complete = list(store.versions(files_table(feed))) if version is None else [version]
     lines = store.read(lines_table(feed)).filter(F.col("_version").isin(complete))
     files = counted_files(store, feed) if files is None else files
     return lines.join(files.select(*_FILE), _FILE, "left_semi").withColumnRenamed("landed_at", "loaded_at").drop("_version", "is_object")
@@ -110,13 +114,15 @@ def write_changes(
 ) -> None:
     """Store the rows of ``after`` that are new or differ from ``before``, and the keys that are gone.
 
-    Rows are compared in the columns that both have.
+    Rows are compared in the columns that both have. After every ``CHAIN`` versions the
+    table is compacted.
     """
     if before is None:
         changes = after.withColumn("change_type", F.lit("insert"))
     else:
         changes = diff_by_key(before, after, key, [c for c in after.columns if c != key and c in before.columns])
     store.write(name, changes, version, month_of)
+    store.compact(name, key, CHAIN, month_of)
 
 
 def merge_fact(store: TableStore, fact: DataFrame, version: int) -> None:
