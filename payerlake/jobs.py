@@ -17,15 +17,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.plans import governance, history, incremental, marts, operations, quality, refresh, reports
+from payerlake.plans import enrollment, exchange, governance, history, incremental, marts, operations, quality, refresh, reports
 from payerlake.plans.context import FeedRun
 from payerlake.plans.feeds import CLAIMS, SPECS
 from payerlake.plans.store import TableStore
 from payerlake.plans.warehouse import FACT, HISTORY, PA_MART, PROVIDERS, merge_fact, quarantined_documents, raw_documents, staged
 from payerlake.session import run_folder
+from payerlake.sources.calendar import CALENDAR_END, CALENDAR_START, dim_date
 from payerlake.sources.files import read_landed_files, read_lookup
 from payerlake.sources.landed import FEEDS, ROLE_MAP_SCHEMA, Landing
 
+CONSUMED = "ops/consumed_claims"  # until when claims loads were carried into the fact
+
 
 def _run(spark: SparkSession, source_dir: str) -> FeedRun:
     return FeedRun(spark, source_dir)
@@ -234,15 +237,26 @@ def high_water_missed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.missed_by_high_water(run.staged("claims"), incremental.high_water_taken(run.valid("claims")))
 
 
-def cdc_propagate(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
-    """Claims inserted, updated or deleted in staging after ``cutoff``, carried into the fact as it was then."""
-    run, store = _run(spark, source_dir), _store(spark, None)
-    before = incremental.stage_as_of(run.valid("claims"), cutoff)
-    merge_fact(store, marts.fct_claims(before, run.member_history, run.providers), 1)
-    changes = store.append("changes/claims", incremental.staging_changes(before, run.staged("claims")))
+def cdc_propagate(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1), warehouse_root: str | None = None
+) -> DataFrame:
+    """Claims inserted, updated or deleted in staging after ``cutoff``, carried into the fact as it was then.
+
+    On a warehouse that this job has filled before, the changes since that run count.
+    A row that only comes from another file now is updated in the fact, but is no change.
+    """
+    run, store = _run(spark, source_dir), _store(spark, warehouse_root)
+    consumed = store.latest(CONSUMED)
+    since = cutoff if consumed is None else consumed.first()[0]
+    before = incremental.stage_as_of(run.valid("claims"), since)
+    if store.latest(FACT) is None:
+        merge_fact(store, marts.fct_claims(before, run.member_history, run.providers), 1)
+    lineage = incremental.staging_changes(before, run.staged("claims"), extra=("source_file", "loaded_at"))
     rows = marts.fct_claims(run.staged("claims"), run.member_history, run.providers)
-    store.write(FACT, changes.select("claim_id", "change_type").join(rows, "claim_id", "left"), 2, "service_date")
-    store.append("ops/consumed_claims", run.raw("claims").agg(F.max("loaded_at").alias("consumed_until")))
+    changed = lineage.select("claim_id", "change_type").join(rows, "claim_id", "left")
+    store.write(FACT, changed, max(store.versions(FACT)) + 1, "service_date")
+    changes = store.append("changes/claims_since", incremental.staging_changes(before, run.staged("claims")))
+    store.append(CONSUMED, run.raw("claims").agg(F.max("loaded_at").alias("consumed_until")))
     return changes.select("claim_id", "change_type", "status", "service_date", "billed_amount", "paid_amount")
 
 
@@ -461,8 +475,49 @@ def reconcile_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.reconcile_loads(_run(spark, source_dir))
 
 
+def _months_loaded(run: FeedRun) -> tuple[dt.date, dt.date]:
+    """First and last month with claims loads."""
+    return run.raw("claims").agg(F.trunc(F.min("loaded_at"), "MM"), F.trunc(F.max("loaded_at"), "MM")).first()
+
+
 def paid_claims_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid claims per service month as known at each later month's end."""
     run = _run(spark, source_dir)
-    first, last = run.raw("claims").agg(F.trunc(F.min("loaded_at"), "MM"), F.trunc(F.max("loaded_at"), "MM")).first()
-    return incremental.paid_triangle(run.valid("claims"), first, last)
+    return incremental.paid_triangle(run.valid("claims"), *_months_loaded(run))
+
+
+def estimate_final_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each service month will have cost once all its claims are in."""
+    run = _run(spark, source_dir)
+    first, last = _months_loaded(run)
+    return incremental.final_paid(incremental.paid_triangle(run.valid("claims"), first, last), first, last)
+
+
+def build_enrollment_spans(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Continuous enrollment periods of every member."""
+    return _store(spark, warehouse_root).append("marts/enrollment_spans", enrollment.enrollment_spans(_run(spark, source_dir).valid("coverage")))
+
+
+def cost_per_member_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid claims per enrolled member and month, for the months of the calendar."""
+    run = _run(spark, source_dir)
+    spans = enrollment.enrollment_spans(run.valid("coverage"))
+    return enrollment.cost_per_member_month(spans, run.staged("claims"), CALENDAR_START, CALENDAR_END.replace(day=1))
+
+
+def daily_claims_calendar(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the calendar table, and return it with each day's claims."""
+    calendar = _store(spark, warehouse_root).append(refresh.CALENDAR, dim_date(spark))
+    return reports.daily_claims(calendar, _run(spark, source_dir).staged("claims"))
+
+
+def match_claim_authorizations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The approval behind each claim that needs one."""
+    run = _run(spark, source_dir)
+    return reports.claim_authorizations(run.staged("claims"), _winning_claim_docs(run), run.staged("prior_auth"))
+
+
+def export_member_records(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write everything held on each member as one JSON line, and return the records."""
+    run = _run(spark, source_dir)
+    return exchange.export_records(_store(spark, warehouse_root), exchange.member_records({f: run.valid(f) for f in FEEDS}))

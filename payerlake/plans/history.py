@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payerlake.operators.asof import latest_before
 from payerlake.operators.scd2 import history_from_states
 from payerlake.plans.feeds import PATIENTS
 
@@ -93,22 +94,16 @@ def attach_member_as_of(claims: DataFrame, history: DataFrame) -> DataFrame:
     """Attach the member version in force on each claim's service date.
 
     A member's first version counts from the beginning of time; a service
-    time on a boundary matches the newer version only.
+    time on a boundary matches the newer version only. Each version lasts until
+    the next one, so the latest one begun by then is in force.
     """
-    w = Window.partitionBy("member_id").orderBy("valid_from")
+    is_first = F.row_number().over(Window.partitionBy("member_id").orderBy("valid_from")) == 1
     versions = history.select(
-        F.col("member_id").alias("_m"),
-        F.when(F.row_number().over(w) == 1, F.lit(None)).otherwise(F.col("valid_from")).alias("_from"),
-        F.col("valid_to").alias("_to"),
+        "member_id",
+        F.when(is_first, F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")).otherwise(F.col("valid_from")).alias("_at"),
         F.col("plan_type").alias("member_plan_type"),
         F.col("line_of_business"),
         F.col("state").alias("member_state"),
     )
-    t = F.col("service_date").cast("timestamp_ntz")
-    cond = (
-        (F.col("member_id") == F.col("_m"))
-        & (F.col("_from").isNull() | (F.col("_from") <= t))
-        & (F.col("_to").isNull() | (t < F.col("_to")))
-        & t.isNotNull()
-    )
-    return claims.join(versions, cond, "left").drop("_m", "_from", "_to")
+    found = latest_before(claims.withColumn("_at", F.col("service_date").cast("timestamp_ntz")), versions, ["member_id"], "_at", "_version")
+    return found.select(*claims.columns, "_version.member_plan_type", "_version.line_of_business", "_version.member_state")

@@ -137,13 +137,6 @@ def stage_as_of(valid_claims: DataFrame, until: dt.datetime | None) -> DataFrame
     return stage_documents(docs, CLAIMS)
 
 
-def cdc_changes(valid_claims: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Claims staging changes between the state at ``cutoff`` and now."""
-    before = stage_as_of(valid_claims, cutoff)
-    after = stage_as_of(valid_claims, None)
-    return staging_changes(before, after)
-
-
 def paid_triangle(valid_claims: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Paid claims per service month as they stood at each month's end.
 
@@ -177,3 +170,24 @@ def paid_triangle(valid_claims: DataFrame, first_month: dt.date, last_month: dt.
         "paid_total",
         (F.col("paid_total") - earlier).cast("decimal(23,2)").alias("paid_change"),
     )
+
+
+def final_paid(triangle: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """What each service month will have cost in the end, by how earlier months grew with age (chain ladder).
+
+    ``triangle`` comes from :func:`paid_triangle` for the same months. A month's
+    total at one age is the base of the next age's growth.
+    """
+    paid, age = F.col("paid_total"), F.col("dev_month")
+    sides = F.array(
+        F.struct(age.alias("age"), F.when(F.col("as_of_month") < F.lit(last_month), paid).alias("base"), F.lit(None).cast("decimal(22,2)").alias("grown")),
+        F.struct((age - 1).alias("age"), F.lit(None).cast("decimal(22,2)").alias("base"), F.when(F.col("as_of_month") > F.lit(first_month), paid).alias("grown")),
+    )
+    sums = triangle.select(F.inline(sides)).filter("age >= 0").groupBy("age").agg(F.sum("base").alias("base"), F.coalesce(F.sum("grown"), F.lit(0)).alias("grown"))
+    growth = sums.filter("base > 0").select(F.col("grown").cast("double") / F.col("base").cast("double"), F.explode(F.sequence(F.lit(0), "age"))).toDF("factor", "age")
+    factors = growth.groupBy("age").agg(F.product("factor").alias("factor"))  # of this age and all later ones
+    now = triangle.filter((F.col("as_of_month") == F.lit(last_month)) & (age >= 0)).select("service_month", age.alias("age"), paid.alias("paid_to_date"))
+    factor = F.coalesce("factor", F.lit(1.0))
+    return now.join(factors, "age", "left").select(
+        "service_month", "paid_to_date", factor.alias("completion_factor"), (F.col("paid_to_date").cast("double") * factor).alias("estimated_paid")
+    )

@@ -545,6 +545,99 @@ SELECT feed, rejection_reason, count(*) AS documents, count(DISTINCT source_file
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM rj GROUP BY ALL"""
 
+_SPANS = f"""{_docs("coverage")},
+ranges AS (
+  SELECT *, CASE WHEN coverage_end < DATE '9999-12-31' THEN coverage_end + 1 ELSE DATE '9999-12-31' END AS _stop
+  FROM coverage_valid WHERE coverage_start <= coalesce(coverage_end, DATE '9999-12-31')),
+edges AS (SELECT member_id, coverage_start AS d FROM ranges UNION SELECT member_id, _stop FROM ranges),
+parts AS (SELECT member_id, d, lead(d) OVER (PARTITION BY member_id ORDER BY d) AS _next FROM edges),
+decided AS (
+  SELECT p.member_id, p.d, p._next, r.plan_type, r.line_of_business, lower(trim(r.status)) = 'active' AS enrolled
+  FROM parts p JOIN ranges r ON p.member_id = r.member_id AND r.coverage_start <= p.d AND p.d < r._stop
+  QUALIFY row_number() OVER (PARTITION BY p.member_id, p.d ORDER BY r.loaded_at DESC, r.source_file DESC, r.raw_data DESC) = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(_next) OVER w = d AND lag(plan_type) OVER w IS NOT DISTINCT FROM plan_type
+                  AND lag(line_of_business) OVER w IS NOT DISTINCT FROM line_of_business THEN 0 ELSE 1 END AS _new
+  FROM decided WHERE enrolled WINDOW w AS (PARTITION BY member_id ORDER BY d)),
+runs AS (SELECT *, sum(_new) OVER (PARTITION BY member_id ORDER BY d) AS _run FROM marked),
+spans AS (
+  SELECT member_id, min(d) AS span_start, CASE WHEN max(_next) < DATE '9999-12-31' THEN max(_next) - 1 END AS span_end,
+         any_value(plan_type) AS plan_type, any_value(line_of_business) AS line_of_business
+  FROM runs GROUP BY member_id, _run)"""
+
+BUILD_ENROLLMENT_SPANS = f"WITH {_SPANS} SELECT * FROM spans"
+
+COST_PER_MEMBER_MONTH = f"""WITH {_SPANS}, {_staged("claims")},
+months AS (SELECT unnest(range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS m),
+enrolled AS (
+  SELECT m, line_of_business AS lob, count(*) AS n FROM months JOIN spans ON span_start <= m AND m <= coalesce(span_end, DATE '9999-12-31') GROUP BY ALL),
+costs AS (
+  SELECT date_trunc('month', c.service_date)::DATE AS m, s.line_of_business AS lob, count(*) AS n, sum(coalesce(c.paid_amount, 0)) AS paid
+  FROM stage_claims c LEFT JOIN spans s
+    ON c.member_id = s.member_id AND c.service_date BETWEEN s.span_start AND coalesce(s.span_end, DATE '9999-12-31')
+  WHERE c.service_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31' GROUP BY ALL),
+totals AS (
+  SELECT coalesce(e.m, c.m) AS month_start, coalesce(e.lob, c.lob) AS line_of_business, coalesce(e.n, 0) AS member_months,
+         coalesce(c.n, 0) AS claim_count, coalesce(c.paid, 0)::DECIMAL(22,2) AS paid_total
+  FROM enrolled e FULL JOIN costs c ON e.m = c.m AND e.lob IS NOT DISTINCT FROM c.lob)
+SELECT *, {_half_up("paid_total * 100", "member_months * 100", 2, "DECIMAL(22,2)")} AS paid_per_member_month FROM totals"""
+
+DAILY_CLAIMS_CALENDAR = f"""WITH {_staged("claims")},
+days AS (SELECT (DATE '2024-01-01' + i::INTEGER) AS d FROM range(731) t(i))
+SELECT d AS date_day, year(d) AS year, month(d) AS month_num, strftime(d, '%b') AS month_name, quarter(d) AS quarter_num, 'Q' || quarter(d) AS quarter,
+       dayofweek(d) + 1 AS day_of_week_num, strftime(d, '%a') AS day_name, day(d) AS day_of_month, dayofyear(d) AS day_of_year, weekofyear(d) AS week_of_year,
+       dayofweek(d) IN (0, 6) AS is_weekend, dayofweek(d) NOT IN (0, 6) AS is_weekday, year(d) * 100 + month(d) AS year_month_key,
+       date_trunc('month', d)::DATE AS first_day_of_month, date_trunc('quarter', d)::DATE AS first_day_of_quarter,
+       count(c.claim_id) AS claim_count, coalesce(sum(c.paid_amount), 0) AS paid_total
+FROM days LEFT JOIN stage_claims c ON c.service_date = d GROUP BY d"""
+
+MATCH_CLAIM_AUTHORIZATIONS = f"""WITH {_staged("claims")}, {_staged("prior_auth")},
+asked AS (
+  SELECT c.claim_id, c.member_id, c.service_date, c.paid_amount, json_extract_string(c.raw_data, '$.procedure[*].code') AS codes
+  FROM claims_ranked c WHERE c._rn = 1 AND c.requires_prior_auth)
+SELECT a.claim_id, a.member_id, a.service_date, a.paid_amount,
+       CASE WHEN p.pa_id IS NULL THEN 'none' WHEN coalesce(list_contains(a.codes, p.procedure_code), false) THEN 'same procedure' ELSE 'other procedure' END AS "authorization",
+       p.pa_id, p.decision_date, a.service_date - p.decision_date AS days_since_decision
+FROM asked a LEFT JOIN stage_prior_auth p
+  ON p.member_id = a.member_id AND p.decision_date <= a.service_date
+ AND (p.status = 'approved' OR (p.status = 'appealed' AND p.appeal_outcome = 'overturned'))
+QUALIFY row_number() OVER (
+  PARTITION BY a.claim_id ORDER BY coalesce(list_contains(a.codes, p.procedure_code), false) DESC, p.decision_date DESC, p.pa_id) = 1"""
+
+ESTIMATE_FINAL_PAID = f"""WITH {_docs("claims")},
+bounds AS (SELECT date_trunc('month', min(loaded_at))::DATE AS f, date_trunc('month', max(loaded_at))::DATE AS l FROM claims_raw),
+months AS (SELECT unnest(range(f, l + INTERVAL 1 DAY, INTERVAL 1 MONTH))::DATE AS m FROM bounds),
+known AS (
+  SELECT m, date_trunc('month', service_date)::DATE AS s, coalesce(paid_amount, 0) AS paid
+  FROM months JOIN claims_valid ON loaded_at < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, claim_id ORDER BY loaded_at DESC, source_file DESC, raw_data DESC) = 1),
+triangle AS (SELECT s, m, datediff('month', s, m) AS age, sum(paid) AS c FROM known WHERE s IS NOT NULL GROUP BY ALL),
+growth AS (
+  SELECT d, sum(c) FILTER (age = d AND m < l) AS base, coalesce(sum(c) FILTER (age = d + 1 AND m > f), 0) AS grown
+  FROM triangle, bounds, range(600) t(d) GROUP BY d)
+SELECT s AS service_month, c::DECIMAL(22,2) AS paid_to_date, factor AS completion_factor, c::DOUBLE * factor AS estimated_paid
+FROM (SELECT t.s, t.c, (SELECT coalesce(product(grown::DOUBLE / base::DOUBLE), 1.0) FROM growth WHERE base > 0 AND d >= t.age) AS factor
+      FROM triangle t, bounds WHERE t.m = l AND t.age >= 0)"""
+
+EXPORT_MEMBER_RECORDS = f"""WITH {_staged("patients")}, {_staged("coverage")}, {_staged("claims")}, {_staged("prior_auth")},
+held AS (
+  SELECT member_id, 1 AS kind, '' AS k, raw_data FROM patients_ranked WHERE _rn = 1 UNION ALL
+  SELECT member_id, 2, '', raw_data FROM coverage_ranked WHERE _rn = 1 UNION ALL
+  SELECT member_id, 3, claim_id, raw_data FROM claims_ranked WHERE _rn = 1 UNION ALL
+  SELECT member_id, 4, pa_id, raw_data FROM prior_auth_ranked WHERE _rn_last = 1)
+SELECT member_id, max(raw_data) FILTER (kind = 1) AS patient, max(raw_data) FILTER (kind = 2) AS coverage,
+       coalesce(list(raw_data ORDER BY k) FILTER (kind = 3), []) AS claims, coalesce(list(raw_data ORDER BY k) FILTER (kind = 4), []) AS prior_auths
+FROM held GROUP BY member_id"""
+
+_CLAIM_VALUES = [n for n, _ in _FIELDS["claims"] if n != "claim_id"]
+CDC_PROPAGATE = f"""WITH {_staged("claims")},
+earlier AS (
+  SELECT * FROM claims_valid WHERE loaded_at <= TIMESTAMP '2025-07-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY loaded_at DESC, source_file DESC, raw_data DESC) = 1)
+SELECT a.claim_id, CASE WHEN b.claim_id IS NULL THEN 'insert' ELSE 'update' END AS change_type, a.status, a.service_date, a.billed_amount, a.paid_amount
+FROM stage_claims a LEFT JOIN earlier b ON a.claim_id = b.claim_id
+WHERE b.claim_id IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _CLAIM_VALUES)}"""
+
 # Jobs with a reference statement here, by job name.
 REFERENCE_SQL = {
     "load_raw_feeds": LOAD_RAW_FEEDS,
@@ -591,6 +684,13 @@ REFERENCE_SQL = {
     "claim_diagnosis_rows": CLAIM_DIAGNOSIS_ROWS,
     "dq_accepted_values_violations": DQ_ACCEPTED_VALUES_VIOLATIONS,
     "quarantine_summary": QUARANTINE_SUMMARY,
+    "build_enrollment_spans": BUILD_ENROLLMENT_SPANS,
+    "cost_per_member_month": COST_PER_MEMBER_MONTH,
+    "daily_claims_calendar": DAILY_CLAIMS_CALENDAR,
+    "match_claim_authorizations": MATCH_CLAIM_AUTHORIZATIONS,
+    "estimate_final_paid": ESTIMATE_FINAL_PAID,
+    "export_member_records": EXPORT_MEMBER_RECORDS,
+    "cdc_propagate": CDC_PROPAGATE,
 }
 
 # Statements whose output includes the run time; compared without those columns.

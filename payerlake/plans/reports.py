@@ -8,7 +8,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payerlake.functions.fields import text_at
 from payerlake.functions.numeric import percent, ratio_rounded
+from payerlake.operators.asof import latest_before
 
 PA_REPORT_COLUMNS = [
     "line_of_business", "total_requests", "approved_count", "denied_count", "pending_count",
@@ -295,3 +297,38 @@ def approx_payment_rate_quantiles(fact: DataFrame, accuracy: int = 10000) -> Dat
     return rated.groupBy("member_plan_type").agg(q.alias("_q")).select(
         "member_plan_type", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
     )
+
+
+def daily_claims(calendar: DataFrame, stage_claims: DataFrame) -> DataFrame:
+    """The calendar with each day's claims and paid amount, 0 on days without claims."""
+    per_day = stage_claims.groupBy(F.col("service_date").alias("date_day")).agg(F.count("*").alias("claim_count"), _money_sum("paid_amount").alias("paid_total"))
+    filled = {"claim_count": F.coalesce("claim_count", F.lit(0)), "paid_total": F.coalesce("paid_total", F.lit(0)).cast("decimal(22,2)")}
+    return calendar.join(per_day, "date_day", "left").withColumns(filled)
+
+
+def claim_authorizations(stage_claims: DataFrame, claim_documents: DataFrame, stage_pa: DataFrame) -> DataFrame:
+    """The approval that each claim with required prior authorization rests on.
+
+    ``claim_documents`` has the last document of each claim. The latest approval
+    for one of its procedures counts, else the latest one for any other.
+    """
+    granted = (F.col("status") == "approved") | ((F.col("status") == "appealed") & (F.col("appeal_outcome") == "overturned"))
+    decided = stage_pa.filter(granted).select("member_id", "procedure_code", F.col("decision_date").alias("day"), "pa_id")
+    by_procedure = decided.groupBy("member_id", "procedure_code", "day").agg(F.min("pa_id").alias("pa_id"))
+    by_member = decided.groupBy("member_id", "day").agg(F.min("pa_id").alias("pa_id"))
+
+    claims = stage_claims.filter("requires_prior_auth").select("claim_id", "member_id", "service_date", "paid_amount", F.col("service_date").alias("day"))
+    doc = F.try_parse_json("raw_data")
+    codes = claim_documents.select("claim_id", F.explode(F.try_variant_get(doc, "$.procedure", "array<variant>")).alias("p"))
+    codes = codes.select("claim_id", text_at(F.col("p"), "$.code").alias("procedure_code")).distinct()
+    asked = claims.select("claim_id", "member_id", "day").join(codes, "claim_id")
+    best = F.min(F.struct((-F.unix_date("same.day")).alias("age"), "same.pa_id", "same.day")).alias("same")
+    same = latest_before(asked, by_procedure, ["member_id", "procedure_code"], "day", "same").filter("same IS NOT NULL").groupBy("claim_id").agg(best)
+    found = latest_before(claims, by_member, ["member_id"], "day", "other").join(same, "claim_id", "left")
+    kind = F.when(F.col("same").isNotNull(), "same procedure").when(F.col("other").isNotNull(), "other procedure").otherwise("none")
+    decision = F.coalesce("same.day", "other.day")
+    return found.select(
+        "claim_id", "member_id", "service_date", "paid_amount", kind.alias("authorization"),
+        F.coalesce("same.pa_id", "other.pa_id").alias("pa_id"), decision.alias("decision_date"),
+        F.date_diff("service_date", decision).alias("days_since_decision"),
+    )

@@ -37,5 +37,5 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, days: int = C
         (~dow.isin(1, 7)).alias("is_weekday"),
         (F.year(d) * 100 + F.month(d)).alias("year_month_key"),
         F.trunc(d, "MM").alias("first_day_of_month"),
-        F.trunc(d, "Q").alias("first_day_of_quarter"),
+        F.trunc(d, "QUARTER").alias("first_day_of_quarter"),
     )
