@@ -108,7 +108,8 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], width: int, percent: i
 
 def _apart(group: pa.Table) -> np.ndarray:
     """Pairs of rows from different blocks and components."""
-    parts, own = np.array([repr(c) for c in group.column("component").to_pylist()]), group.column("block").to_numpy()
+    parts = np.unique([repr(c) for c in group.column("component").to_pylist()], return_inverse=True)[1]
+    own = group.column("block").to_numpy()
     return (parts[:, None] != parts) & (own[:, None] != own)
 
 
