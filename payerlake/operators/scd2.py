@@ -41,39 +41,3 @@ def history_from_states(states: DataFrame, key: str, check_cols: list[str], valu
 
 def version_id_expr(key: str, at: str) -> Column:
     return F.md5(F.concat_ws("|", F.col(key), F.col(at).cast("string")))
-
-
-def apply_states(history: DataFrame, states: DataFrame, key: str, check_cols: list[str], value_cols: list[str], at: str) -> DataFrame:
-    """Apply one snapshot of current states (one row per key, time ``at``) to a history.
-
-    Changed keys get their open version closed at ``at`` and a new version
-    opened; new keys open a first version; unchanged and absent keys stay as
-    they are. Applying the same snapshot twice changes nothing, because the
-    second time the open version already equals the state.
-    """
-    is_open = F.col("valid_to").isNull()
-    open_rows = history.filter(is_open)
-    closed_rows = history.filter(~is_open)
-    o = open_rows.alias("o")
-    s = states.alias("s")
-    joined = o.join(s, F.col(f"o.{key}") == F.col(f"s.{key}"), "full_outer")
-    has_open = F.col(f"o.{key}").isNotNull()
-    has_state = F.col(f"s.{key}").isNotNull()
-    newer = F.col(f"s.{at}") > F.col("o.valid_from")
-    changed = has_state & (~has_open | (newer & _differs([F.col(f"s.{c}") for c in check_cols], [F.col(f"o.{c}") for c in check_cols])))
-    flagged = joined.withColumn("_changed", changed)
-    keep_open = flagged.filter(has_open).select(
-        *[F.col(f"o.{c}").alias(c) for c in value_cols],
-        F.col("o.scd_id").alias("scd_id"),
-        F.col("o.updated_at").alias("updated_at"),
-        F.col("o.valid_from").alias("valid_from"),
-        F.when(F.col("_changed"), F.col(f"s.{at}")).cast("timestamp_ntz").alias("valid_to"),
-    )
-    opened = flagged.filter("_changed").select(
-        *[F.col(f"s.{c}").alias(c) for c in value_cols],
-        F.md5(F.concat_ws("|", F.col(f"s.{key}"), F.col(f"s.{at}").cast("string"))).alias("scd_id"),
-        F.col(f"s.{at}").alias("updated_at"),
-        F.col(f"s.{at}").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    return closed_rows.unionByName(keep_open).unionByName(opened)

@@ -39,26 +39,3 @@ def latest_per_key(
     keep = [key, *[f"_last.{c}" for c in value_cols], *first_cols.keys()]
     keep += [c for c in grouped.columns if c not in {key, "_last", *first_cols.keys()}]
     return grouped.select(*keep)
-
-
-def merge_latest(target: DataFrame, updates: DataFrame, key: str, keep_from_target: list[str]) -> DataFrame:
-    """Merge ``updates`` (one row per key) into ``target`` by ``key``.
-
-    A matched key takes every column from ``updates`` except those in
-    ``keep_from_target``, NULLs included; new keys are inserted; nothing is
-    deleted. Presence flags decide, never ``coalesce``, so a NULL update is
-    stored.
-    """
-    cols = target.columns
-    t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    u = updates.select(*cols).withColumn("_in_u", F.lit(True)).alias("u")
-    joined = t.join(u, F.col(f"t.{key}") == F.col(f"u.{key}"), "full_outer")
-    out = []
-    for c in cols:
-        if c == key:
-            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"u.{c}")).alias(c))
-        elif c in keep_from_target:
-            out.append(F.when(F.col("_in_t").isNotNull(), F.col(f"t.{c}")).otherwise(F.col(f"u.{c}")).alias(c))
-        else:
-            out.append(F.when(F.col("_in_u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    return joined.select(*out)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.fields import text_at
 from payerlake.functions.numeric import percent, ratio_rounded
+from payerlake.operators.lookups import hot_keys, lookup_join
 from payerlake.plans.history import open_versions
 from payerlake.sources.calendar import CALENDAR_END, CALENDAR_START
 
@@ -62,13 +63,13 @@ def claim_measures(claims: DataFrame) -> DataFrame:
     )
 
 
-def fct_claims(stage_claims: DataFrame, history: DataFrame, providers: DataFrame) -> DataFrame:
+def fct_claims(stage_claims: DataFrame, history: DataFrame, providers: DataFrame, split_hot: bool = False) -> DataFrame:
     """The claims fact: every staged claim with member, provider, calendar and measures.
 
     Member attributes come from the open member version (at most one per
     member), providers from one triple per NPI, so the fact keeps the grain
-    of staging. Left joins on member and NPI; AQE broadcasts small sides and
-    splits a hot NPI's partition.
+    of staging. ``split_hot`` first counts members and providers, which reads the
+    claims once more, and then keeps the rows of dominant ones from meeting in one task.
     """
     members = open_versions(history).select(
         "member_id",
@@ -76,7 +77,12 @@ def fct_claims(stage_claims: DataFrame, history: DataFrame, providers: DataFrame
         "line_of_business",
         F.col("state").alias("member_state"),
     )
-    joined = stage_claims.join(members, "member_id", "left").join(provider_lookup(providers), "provider_npi", "left")
+    if split_hot:
+        hot = hot_keys(stage_claims, ["member_id", "provider_npi"])
+        joined = lookup_join(stage_claims, members, "member_id", "claim_id", hot["member_id"])
+        joined = lookup_join(joined, provider_lookup(providers), "provider_npi", "claim_id", hot["provider_npi"])
+    else:
+        joined = stage_claims.join(members, "member_id", "left").join(provider_lookup(providers), "provider_npi", "left")
     return claim_measures(joined).select(*FACT_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payerlake.plans import warehouse as w
+from payerlake.plans.feeds import SPECS
 from payerlake.plans.quality import run_quality_tests
 from payerlake.plans.store import TableStore
 from payerlake.sources.calendar import dim_date
@@ -121,3 +122,22 @@ def load_landed(
             outcome = (0, load.lines, "FAILED", f"{load.bad} unreadable lines") if load.bad else (load.lines, 0, "SUCCESS", None)
             log.append((first + len(log), now, f"load_{feed}", str(load.landed_at), *outcome, run_by, "LOAD_WH"))
     store.write(RUN_LOG, store.spark.createDataFrame(log, RUN_LOG_SCHEMA), run)
+
+
+def reload_corrected(store: TableStore, feed: str, corrected: DataFrame, run_by: str = "SVC_LOADER") -> DataFrame:
+    """Take corrected documents as one more load, and stage only the keys in them again.
+
+    ``corrected`` has the columns of landed lines. Documents that were reloaded before
+    change nothing. Adds one row to the run log and returns the staged rows concerned.
+    """
+    tables = (w.lines_table(feed), w.staging_table(feed), RUN_LOG)
+    run = max((v for table in tables for v in store.versions(table)), default=0) + 1
+    w.add_lines(store, feed, w.new_lines(store, feed, corrected), run)
+    w.update_staging(store, feed, run)
+    added = store.read(w.lines_table(feed)).filter(F.col("_version") == run)
+    count = added.agg(F.count_if(F.col("rejection_reason").isNull()).alias("taken"), F.count("rejection_reason").alias("rejected")).first()
+    row = (last_log_id(store.read(RUN_LOG)) + 1, dt.datetime.now(), f"reload_{feed}", feed, count.taken, count.rejected, "SUCCESS", None, run_by, "LOAD_WH")
+    store.write(RUN_LOG, store.spark.createDataFrame([row], RUN_LOG_SCHEMA), run)
+    files = corrected.select("source_file", "landed_at").distinct()
+    keys = w.documents(store, feed, files).filter("rejection_reason IS NULL").select(SPECS[feed].key).distinct()
+    return w.staged(store, feed).join(keys, SPECS[feed].key, "left_semi").select(*SPECS[feed].columns, "source_file", "loaded_at")

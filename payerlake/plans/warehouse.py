@@ -156,7 +156,7 @@ def update_providers(store: TableStore, version: int) -> None:
 
 def update_fact(store: TableStore, version: int) -> None:
     """Store the fact rows that are new or changed, be it by claim, member or provider."""
-    merge_fact(store, marts.fct_claims(staged(store, "claims"), store.latest(HISTORY), store.latest(PROVIDERS)), version)
+    merge_fact(store, marts.fct_claims(staged(store, "claims"), store.latest(HISTORY), store.latest(PROVIDERS), split_hot=True), version)
 
 
 def update_pa_mart(store: TableStore, version: int, patients: DataFrame | None = None) -> None:
