@@ -96,6 +96,20 @@ def _stage_prior_auth(valid: DataFrame, with_order: bool) -> DataFrame:
     return grouped.select(*cols)
 
 
+def merge_later(staged: DataFrame, later: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows of ``later`` merged into the staged rows of their keys.
+
+    All documents behind ``later`` were loaded after those behind ``staged``. So they
+    supply the values, but for those kept from the first load of a key.
+    """
+    kept = ["loaded_at"]
+    if spec.feed == PRIOR_AUTH.feed:
+        kept += [c for c in spec.columns if c not in PA_DECISION_COLUMNS and c != spec.key]
+    first = staged.select(spec.key, F.struct(*kept).alias("_first"))
+    values = [F.when(F.col("_first").isNotNull(), F.col("_first")[c]).otherwise(F.col(c)).alias(c) if c in kept else c for c in later.columns]
+    return later.join(first, spec.key, "left").select(*values)
+
+
 def rebuild_documents(valid: DataFrame, spec: FeedSpec) -> DataFrame:
     """Staging without upsert: one row per valid document, repeats kept."""
     return valid.select(*spec.columns, "source_file", "loaded_at")

@@ -13,6 +13,8 @@ because of it do, and staging changes for the keys concerned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,10 @@ def staging_table(feed: str) -> str:
     return f"staging/{feed}"
 
 
+def replaced_table(feed: str) -> str:
+    return f"replaced/{feed}"
+
+
 def add_lines(store: TableStore, feed: str, landed: DataFrame, version: int) -> None:
     """Parse and store landed lines, and the fingerprints of their files."""
     spec = SPECS[feed]
@@ -81,12 +87,22 @@ def moved_files(store: TableStore, feed: str, before: int) -> DataFrame:
     return both.groupBy(*both.columns).count().filter("count = 1").select(*_FILE).distinct()
 
 
-def documents(store: TableStore, feed: str, files: DataFrame | None = None, version: int | None = None) -> DataFrame:
+def is_in_order(store: TableStore, moved: dict[str, DataFrame], version: int) -> bool:
+    """Whether all changed files belong to later loads than any taken before a version."""
+    known = [counted_files(store, f, version) for f in moved if store.versions(files_table(f), before=version)]
+    if not known:
+        return True
+    latest = reduce(DataFrame.unionByName, known).agg(F.max("landed_at")).first()[0]
+    first = reduce(DataFrame.unionByName, moved.values()).agg(F.min("landed_at")).first()[0]
+    return None in (latest, first) or first > latest
+
+
+def documents(store: TableStore, feed: str, files: DataFrame | None = None, since: int | None = None) -> DataFrame:
     """Stored documents of the files that count (or of ``files``), rejected ones included.
 
-    ``version`` reads only the lines that one version added.
+    ``since`` reads only the lines that this version and later ones added.
     """
-    complete = list(store.versions(files_table(feed))) if version is None else [version]
+    complete = [v for v in store.versions(files_table(feed)) if since is None or v >= since]
     lines = store.read(lines_table(feed)).filter(F.col("_version").isin(complete))
     files = counted_files(store, feed) if files is None else files
     return lines.join(files.select(*_FILE), _FILE, "left_semi").withColumnRenamed("landed_at", "loaded_at").drop("_version", "is_object")
@@ -131,18 +147,41 @@ def merge_fact(store: TableStore, fact: DataFrame, version: int) -> None:
 
 
 def update_staging(store: TableStore, feed: str, version: int) -> None:
-    """Stage again the keys in files whose content or standing changed since the last staging."""
+    """Stage again the keys in files whose content or standing changed since the last staging.
+
+    While loads arrive in order, only new lines are read, and merged into the staged rows
+    of their keys. Rows as they were before are kept beside, for totals to take them back.
+    """
     spec = SPECS[feed]
     done = store.versions(staging_table(feed), before=version)
-    valid = staging.valid_documents(documents(store, feed))
     if not done:
+        valid = staging.valid_documents(documents(store, feed))
         return write_changes(store, staging_table(feed), spec.key, None, staging.stage_documents(valid, spec), version)
-    keys = documents(store, feed, moved_files(store, feed, max(done) + 1)).filter("rejection_reason IS NULL").select(spec.key).distinct()
-    after = staging.stage_documents(valid.join(keys, spec.key, "left_semi"), spec)
-    before = staged(store, feed, version).join(keys, spec.key, "left_semi")
+    since = max(done) + 1
+    moved = moved_files(store, feed, since)
+    in_order = is_in_order(store, {feed: moved}, since)
+    touched = staging.valid_documents(documents(store, feed, moved, since if in_order else None))
+    keys = touched.select(spec.key).distinct()
+    store.write(replaced_table(feed), staged(store, feed, version).join(keys, spec.key, "left_semi"), version)
+    before = store.latest(replaced_table(feed), version + 1)
+    if in_order:
+        after = staging.merge_later(before, staging.stage_documents(touched, spec), spec)
+    else:
+        after = staging.stage_documents(staging.valid_documents(documents(store, feed)).join(keys, spec.key, "left_semi"), spec)
     write_changes(store, staging_table(feed), spec.key, before, after, version)
 
 
+def staging_changes(store: TableStore, feed: str, version: int) -> tuple[DataFrame, DataFrame]:
+    """The staged rows that a version brought, and those that they replaced or that are gone."""
+    key = SPECS[feed].key
+    changed = store.read(staging_table(feed)).filter(F.col("_version") == version).drop("_version")
+    added = changed.filter("change_type <> 'delete'").drop("change_type")
+    if version not in store.versions(replaced_table(feed)):
+        return added, added.limit(0)
+    before = store.latest(replaced_table(feed), version + 1)
+    return added, before.join(changed.select(key), key, "left_semi").select(*added.columns)
+
+
 def update_history(store: TableStore, version: int) -> None:
     """Write the member history over all patient documents that count."""
     valid = staging.valid_documents(documents(store, "patients"))
@@ -159,6 +198,5 @@ def update_fact(store: TableStore, version: int) -> None:
     merge_fact(store, marts.fct_claims(staged(store, "claims"), store.latest(HISTORY), store.latest(PROVIDERS), split_hot=True), version)
 
 
-def update_pa_mart(store: TableStore, version: int, patients: DataFrame | None = None) -> None:
-    patients = staged(store, "patients") if patients is None else patients
-    store.write(PA_MART, marts.pa_metrics_mart(staged(store, "prior_auth"), patients), version)
+def update_pa_mart(store: TableStore, version: int) -> None:
+    store.write(PA_MART, marts.pa_metrics_mart(staged(store, "prior_auth"), staged(store, "patients")), version)
