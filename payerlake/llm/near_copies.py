@@ -24,38 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payerlake.llm.components import components
-from payerlake.llm.hashing import RangeHashes, mixed
+from payerlake.llm.hashing import mixed
 from payerlake.llm.tables import stored
+from payerlake.llm.wordsets import word_sets
 
 REGISTERS, BAND = 192, 6  # 32 bands: one in 4 million pairs at 0.85 shares none
 SCALE, RATE = 1.02, 20.0  # registers count steps of this factor, from hashes with this rate
 MARGIN = 0.2  # how far below the threshold an estimate may lie: over 6 standard errors
 BLOCK = 64  # sets compared at once with as many others
-TEXTS = 1 << 20  # bytes hashed at once
 SKETCH_TYPE = "doc_id long, n_shingles long, set_a long, set_b long, registers binary, bands array<long>"
 
 
-def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's word shingles (A-Z in lower case)."""
-    at = 0
-    while at < len(texts):
-        data, ends = bytearray(), []
-        while at < len(texts) and len(data) < TEXTS:
-            data += (texts[at] or "").encode("utf-8", "replace").lower() + b" "
-            ends.append(len(data))
-            at += 1
-        values = np.frombuffer(bytes(data), np.uint8)
-        space = (values == 32) | ((values >= 9) & (values <= 13))
-        edge = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
-        starts, stops = edge[::2], edge[1::2]
-        words = RangeHashes(values).of(starts, stops)
-        hashes = RangeHashes(words)
-        bounds = np.searchsorted(starts, [0, *ends])
-        for first, last in zip(bounds, bounds[1:]):
-            begin = np.arange(first, max(last - width, first) + 1 if last > first else first)
-            yield np.unique(hashes.of(begin, np.minimum(begin + width, last)))
-
-
 def sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Registers and band keys of non-empty sets, one row each."""
     values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
@@ -76,7 +55,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                sets = list(shingle_sets(part.column(1).to_pylist(), width))
+                sets = list(word_sets(part.column(1).to_pylist(), width))
                 full = [i for i, s in enumerate(sets) if len(s)]
                 digests = np.zeros((len(sets), 2), np.uint64)
                 registers, bands = [None] * len(sets), [[] for _ in sets]
@@ -185,7 +164,7 @@ def compared(texts: DataFrame, members: DataFrame, width: int, percent: int) ->
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1).to_pylist(), width)
+            sets = word_sets(batch.column(1).to_pylist(), width)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["m", "shingles"])
 
     def links(group: pa.Table) -> pa.Table:

@@ -137,15 +137,17 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows with the largest inner products for each query row, exactly.
 
-    ``vectors`` has ``id`` (unique) and ``v``, an array of whole numbers;
-    ``is_query`` is a condition on ``id``. Rows whose ``v`` is null take no
-    part; shorter vectors count as filled up with zeros. Returns ``query_id,
-    rank, vec_id, score``, ties to the smaller id, a query's own row left out.
+    ``vectors`` has ``id`` and ``v``, an array of whole numbers; ``is_query`` is
+    a condition on ``id``. Rows whose ``id`` or ``v`` is null take no part; rows
+    that share an id count as one, with the least of their vectors. Shorter
+    vectors count as filled up with zeros. Returns ``query_id, rank, vec_id,
+    score``, ties to the smaller id, a query's own row left out.
     Scores must fit a 64-bit integer. The driver holds one id and one length
     for each block of 2,048 vectors.
     """
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    vectors = vectors.filter("v is not null").select("id", "v", squares.alias("squares"), F.lit(NO_FLOOR).alias("floor"))
+    vectors = stored(vectors.filter("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v")), "vectors")
+    vectors = vectors.select("id", "v", squares.alias("squares"), F.lit(NO_FLOOR).alias("floor"))
     n, width = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(width or 1, 1)
     order = [F.desc("squares"), F.col("id")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payerlake.llm import near_copies as nc
 from payerlake.llm.components import components
+from payerlake.llm.wordsets import word_sets
 from samples import documents, prose
 
 
@@ -47,6 +48,14 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert found == brute(texts)
 
 
+def test_long_words_that_power_sums_confuse_differ():
+    flip, word = str.maketrans("ab", "ba"), "a"
+    for _ in range(10):
+        word += word.translate(flip)
+    one, other = word_sets([word, word.translate(flip)], 5)
+    assert len(one) == len(other) == 1 and one[0] != other[0]
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert nc.near_copies(documents(spark, [])).count() == 0
     docs = documents(spark, ["a b c d e f", None])

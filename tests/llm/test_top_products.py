@@ -31,3 +31,8 @@ def test_equals_all_pairs(spark, monkeypatch):
 def test_few_and_no_rows(spark):
     assert search(spark, [(0, [1, 2]), (1, [3, 4])], 20) == [(0, 1, 1, 11)]
     assert search(spark, [], 20) == []
+
+
+def test_missing_and_repeated_ids(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (None, [9, 9]), (2, [1, 1]), (2, [5, 5])]
+    assert search(spark, rows, 20) == [(0, 1, 1, 11), (0, 2, 2, 3)]
