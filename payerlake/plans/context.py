@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.plans import history, marts, staging
+from payerlake.plans import warehouse as w
 from payerlake.plans.feeds import SPECS
+from payerlake.plans.store import TableStore
+from payerlake.session import run_folder
 from payerlake.sources.landed import FEEDS, Landing
 from payerlake.sources.loader import load_feed
 
@@ -78,3 +81,53 @@ class FeedRun:
     @cached_property
     def pa_mart(self) -> DataFrame:
         return marts.pa_metrics_mart(self.staged("prior_auth"), self.staged("patients"), self.run_ts.cast("timestamp"))
+
+
+class StoredRun(FeedRun):
+    """A run for jobs that need the same tables several times: lines are parsed, and tables worked out, once.
+
+    They are kept in a new folder under the checkpoint root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run_ts: dt.datetime | None = None):
+        super().__init__(spark, root, run_ts)
+        self.store = TableStore(spark, run_folder(spark, "run"))
+
+    def kept(self, name: str, df: DataFrame) -> DataFrame:
+        return self.store.append(f"kept/{name}", df)
+
+    @lru_cache(maxsize=None)
+    def shredded(self, feed: str) -> DataFrame:
+        w.add_lines(self.store, feed, self.landing.feed(feed), 1)
+        return w.documents(self.store, feed)
+
+    def raw(self, feed: str) -> DataFrame:
+        return self.shredded(feed).select("raw_data", "source_file", "loaded_at")
+
+    @lru_cache(maxsize=None)
+    def valid(self, feed: str) -> DataFrame:
+        """Valid documents, with their text only where it decides their order."""
+        return staging.without_idle_texts(super().valid(feed), SPECS[feed].key)
+
+    @lru_cache(maxsize=None)
+    def staged(self, feed: str) -> DataFrame:
+        return self.kept(f"staged_{feed}", super().staged(feed))
+
+    @cached_property
+    def member_history(self) -> DataFrame:
+        return self.kept("member_history", history.snapshot_members(self.valid("patients")))
+
+    @cached_property
+    def providers(self) -> DataFrame:
+        return self.kept("providers", w.provider_triples(self.shredded("claims")))
+
+    def until(self, at: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Claims staging, member history and providers as the loads up to ``at`` left them."""
+        claims, patients, documents = (
+            df.filter(F.col("loaded_at") <= F.lit(at).cast("timestamp_ntz")) for df in (self.valid("claims"), self.valid("patients"), self.shredded("claims"))
+        )
+        return (
+            self.kept("claims_before", staging.stage_documents(claims, SPECS["claims"])),
+            self.kept("history_before", history.snapshot_members(patients)),
+            self.kept("providers_before", w.provider_triples(documents)),
+        )

@@ -89,3 +89,17 @@ def test_rows_of_a_dominant_key_spread_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("job", [jobs.cdc_propagate])
+def test_refreshes_parse_each_line_once(spark, tmp_path, monkeypatch, job):
+    parse, parsed = warehouse.add_lines, []
+
+    def noted(store, feed, *more):
+        parsed.append(feed)
+        parse(store, feed, *more)
+
+    monkeypatch.setattr(warehouse, "add_lines", noted)
+    found = job(spark, land(spark, str(tmp_path)))
+    assert sorted(parsed) == ["claims", "patients"]
+    assert not any("raw_claims" in file for file in found.inputFiles())
