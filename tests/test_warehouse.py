@@ -63,6 +63,27 @@ def test_empty_version_replaces_rows_and_columns_follow_the_newest(spark, tmp_pa
     assert [tuple(r) for r in store.read("t").collect()] == [(1, None, 1)]
 
 
+def test_a_repeated_batch_goes_on_after_the_tables_it_stored(spark, tmp_path, monkeypatch):
+    write, written = TableStore.write, []
+
+    def stopping(store, name, df, version, month_of=None):
+        write(store, name, df, version, month_of)
+        written.append(name)
+        if len(written) in (2, 5):
+            raise InterruptedError("planned stop")
+
+    monkeypatch.setattr(TableStore, "write", stopping)
+    batch = spark.createDataFrame(LINES[3:], LANDED_SCHEMA)
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            take_batch(TableStore(spark, str(tmp_path)), "patients", batch, 0)
+    store = TableStore(spark, str(tmp_path))
+    take_batch(store, "patients", batch, 0)
+    assert [written.count(table("patients")) for table in (warehouse.lines_table, warehouse.files_table, warehouse.rejects_table, warehouse.staging_table)] == [1] * 4
+    assert {r.member_id for r in warehouse.staged(store, "patients").collect()} == {"a", "b", "c"}
+    assert sorted(r.status for r in store.read(RUN_LOG).collect()) == ["FAILED", "FAILED", "SUCCESS"]
+
+
 def test_texts_are_kept_only_where_they_decide_the_order(spark):
     rows = [("a", "1", "x", "f", FIRST), ("a", "2", "w", "f", FIRST), ("b", "3", "v", "f", FIRST), ("b", "4", "u", "g", FIRST), ("c", "5", "t", "f", FIRST), ("c", "6", "s", "f", SECOND)]
     docs = spark.createDataFrame(rows, "member_id string, raw_data string, gender string, source_file string, loaded_at timestamp_ntz")
