@@ -120,12 +120,10 @@ def refresh_changed_keys(
         marts.provider_lookup(providers_before), marts.provider_lookup(providers_after), "provider_npi",
         ["provider_name", "provider_specialty"],
     ).select("provider_npi")
-    affected = (
-        stage_after.join(changed.select("claim_id"), "claim_id", "left_semi")
-        .unionByName(stage_after.join(members, "member_id", "left_semi"))
-        .unionByName(stage_after.join(npis, "provider_npi", "left_semi"))
-        .dropDuplicates(["claim_id"])
-    )
+    affected = stage_after
+    for key, keys in (("claim_id", changed.select("claim_id")), ("member_id", members), ("provider_npi", npis)):
+        affected = affected.join(keys.withColumn(f"{key}_changed", F.lit(True)), key, "left")
+    affected = affected.filter("claim_id_changed OR member_id_changed OR provider_npi_changed")
     rebuilt = marts.fct_claims(affected, history_after, providers_after).withColumn("change_type", F.lit("update"))
     removed = changed.filter(F.col("change_type") == "delete").select("claim_id", "change_type")
     return rebuilt.unionByName(removed, allowMissingColumns=True)

@@ -91,7 +91,7 @@ def test_rows_of_a_dominant_key_spread_over_tasks(spark):
             spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("job", [jobs.cdc_propagate])
+@pytest.mark.parametrize("job", [jobs.cdc_propagate, jobs.refresh_fct_claims_changed_keys])
 def test_refreshes_parse_each_line_once(spark, tmp_path, monkeypatch, job):
     parse, parsed = warehouse.add_lines, []
 
