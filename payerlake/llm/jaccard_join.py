@@ -8,9 +8,11 @@ of them is the same for both sets. So sets that share no signature need never
 be compared, and no similar pair is missed.
 
 Sets that share signatures are mostly alike as a group. They are first compared
-in small blocks of neighbours. Then only blocks that still hold apart members
-of one signature meet: first with counts of each set's elements in 256 classes,
-which differ no more than the sets do, and then with the sets that may be alike.
+in small blocks of neighbours. Members of a signature that are still apart are
+then dealt into new blocks, so that a large group fills few of them, and only
+blocks that hold such members meet: first with counts of each set's elements in
+256 classes, which differ no more than the sets do, and then with the sets that
+may be alike.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,6 @@ from payerlake.llm.wordsets import word_sets
 
 BLOCK_SETS, BLOCK_ELEMENTS = 64, 1 << 21  # compared at once, whichever comes first
 CUTS = 3  # of every part
-NODE = "struct<unnamed boolean, first long, mark long, digest binary>"  # a set, by the smallest id that has it
 
 
 def _band_tops() -> np.ndarray:
@@ -81,8 +83,7 @@ def sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterato
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Number blocks of neighbouring rows, link similar sets within each, and count elements by class."""
-    block = TaskContext.get().partitionId() << 32
+    """Link similar sets within each block of neighbouring rows, and count elements by class."""
     nodes, sets = [], []
 
     def compared() -> pa.RecordBatch:
@@ -92,29 +93,46 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], width: int, percent: i
             linked_to[child] = parent
         links = column.take(pa.array(linked_to, mask=linked_to < 0))
         counts = [np.bincount((s & np.uint64(255)).astype(int), minlength=256).clip(max=255).astype(np.uint8).tobytes() for s in sets]
-        sizes, blocks = pa.array([len(s) for s in sets], pa.int64()), pa.array([block] * len(sets), pa.int64())
-        return pa.RecordBatch.from_arrays([column, blocks, links, sizes, pa.array(counts, pa.binary())], ["node", "block", "linked_to", "size", "counts"])
+        sizes = pa.array([len(s) for s in sets], pa.int64())
+        return pa.RecordBatch.from_arrays([column, links, sizes, pa.array(counts, pa.binary())], ["node", "linked_to", "size", "counts"])
 
     for batch in batches:
         for i, found in enumerate(word_sets(batch.column(1).to_pylist(), width)):
             if len(sets) == BLOCK_SETS or sum(map(len, sets)) > BLOCK_ELEMENTS:
                 yield compared()
-                block, nodes, sets = block + 1, [], []
+                nodes, sets = [], []
             nodes.append(batch.column(0).slice(i, 1))
             sets.append(found)
     if sets:
         yield compared()
 
 
+def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, block`` for rows of ``node, size``: neighbours share a block."""
+    block, sets, elements = TaskContext.get().partitionId() << 32, 0, 0
+    for batch in batches:
+        blocks = []
+        for size in batch.column(1).to_pylist():
+            if sets == BLOCK_SETS or elements > BLOCK_ELEMENTS:
+                block, sets, elements = block + 1, 0, 0
+            sets, elements = sets + 1, elements + size
+            blocks.append(block)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blocks, pa.int64())], ["node", "block"])
+
+
 def _apart(group: pa.Table) -> np.ndarray:
-    """Pairs of rows from different blocks and components."""
-    parts = np.unique([repr(c) for c in group.column("component").to_pylist()], return_inverse=True)[1]
-    own = group.column("block").to_numpy()
-    return (parts[:, None] != parts) & (own[:, None] != own)
+    """Pairs of rows from different components and, where two blocks meet, from different blocks."""
+    parts, own = group.column("component").to_numpy(), group.column("block").to_numpy()
+    apart = parts[:, None] != parts
+    return apart if group.column("i")[0] == group.column("j")[0] else apart & (own[:, None] != own)
 
 
 def may_be_similar(group: pa.Table, percent: int) -> pa.Table:
-    """Rows of two blocks whose element counts are close enough to those of another row."""
+    """Members of two blocks whose element counts are close enough to those of another member."""
+    members = group.column("members").combine_chunks()
+    group = group.select(["i", "j", "block"]).take(pc.list_parent_indices(members))
+    for name, values in zip(("node", "component", "size", "counts"), members.flatten().flatten()):
+        group = group.append_column(name, values)
     counts = np.stack([np.frombuffer(c, np.uint8) for c in group.column("counts").to_pylist()]).astype(np.int16)
     sizes = group.column("size").to_numpy()
     differ = np.array([np.abs(counts - c).sum(1) for c in counts])
@@ -138,19 +156,24 @@ def to_elements(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 
 def open_meetings(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of blocks that must meet, and the nodes concerned.
+    """Pairs of blocks that must meet, a block with itself included, and the ``block`` of each node concerned.
 
-    ``shared`` has ``signature, node, component, block``. Where a signature's
+    ``shared`` has ``signature, node, component, size``. Where a signature's
     members are in several components, those outside its largest one meet all others.
+    Blocks follow each node's most frequent signature, the largest component apart from the rest.
     """
     counts = shared.groupBy("signature", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("signature").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-    apart = stored(shared.join(stored(largest.filter("parts > 1").drop("parts"), "open_signatures"), "signature"), "open_members")
-    few = apart.filter("component <> largest").select("signature", F.col("block").alias("one")).distinct()
-    all_blocks = apart.select("signature", F.col("block").alias("other")).distinct()
-    met = few.join(all_blocks, "signature").filter("one <> other")
-    pairs = stored(met.select(F.least("one", "other").alias("i"), F.greatest("one", "other").alias("j")).distinct(), "meetings")
-    return pairs, apart.select("node", "component", "block").distinct()
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    groups = counts.groupBy("signature").agg(largest, F.count("*").alias("parts"), F.sum("n").alias("members"))
+    apart = shared.join(stored(groups.filter("parts > 1").drop("parts"), "open_signatures"), "signature")
+    apart = stored(apart.withColumn("few", F.col("component") != F.col("largest")).drop("largest"), "open_members")
+    places = apart.groupBy("node", "component", "size").agg(F.max(F.struct("members", "signature", "few")).alias("place"))
+    order = ["place", "component", "node"]
+    near = places.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "size")
+    blocks = stored(near.mapInArrow(number_blocks, "node long, block long"), "open_blocks")
+    held = stored(apart.join(blocks, "node").groupBy("signature", "block").agg(F.max("few").alias("few")), "open_signature_blocks")
+    met = held.filter("few").select("signature", F.col("block").alias("one")).join(held.select("signature", F.col("block").alias("other")), "signature")
+    return stored(met.select(F.least("one", "other").alias("i"), F.greatest("one", "other").alias("j")).distinct(), "meetings"), blocks
 
 
 def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -164,52 +187,55 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text")).withColumn("mark", F.xxhash64("text"))
     described = stored(docs.mapInArrow(partial(describe, width=width), "doc_id long, mark long, n_shingles long, digest binary"), "described_sets")
-    full = described.filter("n_shingles > 0")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("first"), "mark")).alias("f")
-    classes = stored(full.groupBy("digest").agg(first).select(F.struct("f.*", "digest").alias("node")), "set_classes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")).alias("f")
+    classes = described.filter("n_shingles > 0").groupBy("digest").agg(first)
+    # A short number stands for each distinct set in all that follows; storing the table fixes it.
+    classes = stored(classes.select(F.monotonically_increasing_id().alias("node"), "digest", "f.*"), "set_classes")
 
-    row = F.coalesce("doc_id", F.lit(-1)).alias("row")
+    row = F.coalesce("doc_id", "mark").alias("row")
     signed = docs.select(row, "text").mapInArrow(partial(sign, width=width, percent=percent), "row long, signature long")
     holders = F.count("*").over(Window.partitionBy("signature"))
     signed = stored(signed.withColumn("n", holders).filter("n > 1").drop("n"), "shared_signatures")
-    nodes = full.select(row, "digest").join(signed.select("row").distinct(), "row").join(classes.select("node", "node.digest"), "digest")
-    shared = stored(signed.join(nodes.select("row", "node"), "row").select("signature", "node").distinct(), "candidates")
-
-    def texts_of(chosen: DataFrame) -> DataFrame:
-        keys = [F.coalesce("node.first", F.lit(-1)).alias("row"), F.col("node.mark").alias("mark")]
-        return docs.select(row, "mark", "text").join(chosen.select("*", *keys), ["row", "mark"]).drop("row", "mark")
-
-    mixed_groups = shared.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a <> b").select("signature")
-    places = shared.join(mixed_groups, "signature", "left_semi").groupBy("node").agg(F.min("signature").alias("place"))
-    texts = texts_of(places)
+    firsts = signed.join(classes.select(row, "node"), "row").select("signature", "node")  # one document speaks for its copies
+    group = Window.partitionBy("signature")
+    several = F.min("node").over(group) < F.max("node").over(group)
+    shared = firsts.repartition("signature").distinct().withColumn("several", several).filter("several").drop("several")
+    shared = stored(shared, "candidates")
+
+    places = shared.groupBy("node").agg(F.min("signature").alias("place")).join(classes.select("node", row, "mark"), "node")
+    texts = docs.select(row, "mark", "text").join(places, ["row", "mark"]).select("node", "place", "text")
+    texts = stored(texts.dropDuplicates(["node"]), "candidate_texts")
     near = texts.repartitionByRange("place", "node").sortWithinPartitions("place", "node").select("node", "text")
     blocks = stored(near.mapInArrow(
-        partial(compare_neighbours, width=width, percent=percent), f"node {NODE}, block long, linked_to {NODE}, size long, counts binary"
+        partial(compare_neighbours, width=width, percent=percent), "node long, linked_to long, size long, counts binary"
     ), "compared_blocks")
     inner = components(blocks.filter("linked_to IS NOT NULL").select(F.col("node").alias("a"), F.col("linked_to").alias("b")))
     labels = blocks.join(inner.withColumnRenamed("id", "node"), "node", "left").select(
-        "node", "block", F.coalesce("component", "node").alias("component"), "size", "counts"
+        "node", F.coalesce("component", "node").alias("component"), "size", "counts"
     )
     labels = stored(labels, "block_components")
 
-    pairs, nodes = open_meetings(shared.join(labels.select("node", "component", "block"), "node"))
-    sides = pairs.select("i", "j", F.explode(F.array("i", "j")).alias("block"))
+    pairs, dealt = open_meetings(shared.join(labels.select("node", "component", "size"), "node"))
+    sides = pairs.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
 
     def near_enough(group: pa.Table) -> pa.Table:
         return may_be_similar(group, percent)
 
-    met = labels.join(nodes.select("node"), "node").join(sides, "block").groupBy("i", "j")
-    met = stored(met.applyInArrow(near_enough, f"i long, j long, node {NODE}, block long, component {NODE}"), "likely_members")
-    sets = texts_of(met.select("node").distinct()).select("node", "text").mapInArrow(partial(to_elements, width=width), f"node {NODE}, elements binary")
+    members = F.collect_list(F.struct("node", "component", "size", "counts")).alias("members")
+    whole = stored(labels.join(dealt, "node").groupBy("block").agg(members), "open_block_members")
+    met = stored(whole.join(sides, "block").groupBy("i", "j").applyInArrow(near_enough, "i long, j long, node long, block long, component long"), "likely_members")
+    sets = texts.join(met.select("node").distinct(), "node").select("node", "text")
+    sets = sets.mapInArrow(partial(to_elements, width=width), "node long, elements binary")
 
     def compare(group: pa.Table) -> pa.Table:
         return compare_blocks(group, percent)
 
-    links = met.join(sets, "node").groupBy("i", "j").applyInArrow(compare, f"a {NODE}, b {NODE}")
+    links = met.join(sets, "node").groupBy("i", "j").applyInArrow(compare, "a long, b long")
     outer = components(links).select(F.col("id").alias("component"), F.col("component").alias("outer"))
 
-    final = labels.join(outer, "component", "left").select("node", F.coalesce("outer", "component").alias("component"))
-    final = final.select(F.col("node.digest").alias("digest"), F.col("component.first").alias("linked")).distinct()
-    own = classes.select(F.col("node.digest").alias("digest"), F.col("node.first").alias("own"))
-    ids = own.join(final, "digest", "left").select("digest", F.coalesce("linked", "own").alias("component_id"))
+    linked = labels.join(outer, "component", "left").select("node", F.coalesce("outer", "component").alias("component"))
+    linked = classes.join(linked, "node").select("digest", "component", F.struct("unnamed", "doc_id").alias("id"))
+    least = linked.groupBy("component").agg(F.min("id").alias("least"))
+    linked = linked.join(least, "component").select("digest", F.col("least.doc_id").alias("linked"))
+    ids = classes.join(linked, "digest", "left").select("digest", F.coalesce("linked", "doc_id").alias("component_id"))
     return described.join(ids, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -62,6 +62,21 @@ def test_similar_sets_share_a_signature():
         assert np.intersect1d(join.signatures(one, 90), join.signatures(other, 90)).size
 
 
+def test_large_open_groups_fill_few_blocks(spark):
+    """Members that were far apart in number still share blocks when they share a signature."""
+    groups, size = 20, 40
+    rows = [(sig, node * groups + sig, node * groups + sig, 50) for sig in range(groups) for node in range(size)]
+    shared = spark.createDataFrame(rows, "signature long, node long, component long, size long")
+    pairs, blocks = join.open_meetings(shared)
+    assert blocks.count() == groups * size
+    held = {r.node: r.block for r in blocks.collect()}
+    assert max(len({held[node] for sig, node, *_ in rows if sig == s}) for s in range(groups)) <= 3
+    met = {(r.i, r.j) for r in pairs.collect()}
+    for sig in range(groups):
+        own = sorted({held[node] for s, node, *_ in rows if s == sig})
+        assert all((a, b) in met for a in own for b in own if a <= b)
+
+
 def test_odd_ids_and_no_rows(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "x y z"), (None, "only this one"), (7, "X y z"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
